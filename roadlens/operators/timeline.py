@@ -220,18 +220,27 @@ def mark_runs(
     prev_cols: Sequence[str] = (),
     name: str = "run_id",
 ) -> Timeline:
-    """Number the maximal runs of consecutive rows for which ``member`` holds.
+    """Label the maximal runs of consecutive rows for which ``member`` holds.
 
-    A member row starts a new run unless the row before it is also a member
-    and ``continues`` holds; ``continues`` may read the previous row's
-    ``prev_cols`` as ``prev.<col>``. Rows outside any run get a null ``name``;
-    the rows of one run share an id (the running count of run starts).
+    Rows outside any run get a null ``name``; the rows of one run share a
+    label that no other run of the series has.
+
+    Without ``continues`` the label is the running count of non-member rows:
+    it is constant inside a run and grows across the rows that separate two
+    runs, so one scan suffices. With ``continues``, a member row also starts
+    a new run when ``continues`` (which may read the previous row's
+    ``prev_cols`` as ``prev.<col>``) is false, and the label is the running
+    count of run starts.
     """
     df = tl.df.withColumn("_member", F.coalesce(member, F.lit(False)))
-    tl2 = with_previous(tl.with_df(df), ["_member", *prev_cols], name="prev")
-    cont = F.lit(True) if continues is None else F.coalesce(continues, F.lit(False))
-    start = F.col("_member") & ~(F.coalesce(F.col("prev._member"), F.lit(False)) & cont)
-    df = tl2.df.withColumn("_start", start.cast("long")).drop("prev")
-    tl3 = scan(tl.with_df(df), F.col("_start"), "_runs", how="sum")
-    out = tl3.df.withColumn(name, F.when(F.col("_member"), F.col("_runs")))
+    if continues is None:
+        tl2 = scan(tl.with_df(df), (~F.col("_member")).cast("long"), "_runs", how="sum")
+        out = tl2.df
+    else:
+        tl2 = with_previous(tl.with_df(df), ["_member", *prev_cols], name="prev")
+        cont = F.coalesce(continues, F.lit(False))
+        start = F.col("_member") & ~(F.coalesce(F.col("prev._member"), F.lit(False)) & cont)
+        df = tl2.df.withColumn("_start", start.cast("long")).drop("prev")
+        out = scan(tl.with_df(df), F.col("_start"), "_runs", how="sum").df
+    out = out.withColumn(name, F.when(F.col("_member"), F.col("_runs")))
     return tl.with_df(out.drop("_member", "_start", "_runs"))

@@ -422,7 +422,7 @@ FROM aligned WHERE {_LINK_ROWS} AND "speedLimit" > 0 GROUP BY linkid, dir
 
 TOP_OVERSPEED_LINKS_SQL = f"""
 WITH b AS ({OVERSPEEDING_BY_LINK_SQL})
-SELECT CAST(row_number() OVER (ORDER BY over_samples DESC, linkid::BLOB, dir) AS INTEGER) AS rank_no,
+SELECT CAST(row_number() OVER (ORDER BY over_samples DESC, encode(linkid), dir) AS INTEGER) AS rank_no,
   linkid, dir, over_samples, max_excess
 FROM b WHERE over_samples > 0 ORDER BY rank_no LIMIT 20
 """

@@ -35,9 +35,16 @@ def thresholds_from(scored: DataFrame, p: float = 0.95) -> DataFrame:
     return t.select("road_class", "samples", F.col("percentile").alias("threshold"))
 
 
+def materialized_scores(can: DataFrame, fcds: DataFrame) -> DataFrame:
+    """The base set written once to the session's checkpoint folder: the
+    exact percentile reads it several times, and the narrow four-column
+    result is far cheaper to re-read than to recompute."""
+    return scored_samples(can, fcds).checkpoint(eager=True)
+
+
 def thresholds(can: DataFrame, fcds: DataFrame, p: float = 0.95) -> DataFrame:
     """Per road class, the ``p`` percentile of absolute acceleration."""
-    return thresholds_from(scored_samples(can, fcds), p)
+    return thresholds_from(materialized_scores(can, fcds), p)
 
 
 def thresholds_approx(can: DataFrame, fcds: DataFrame, p: float = 0.95, accuracy: int = 10_000) -> DataFrame:
@@ -61,7 +68,7 @@ def differences_from(scored: DataFrame, limits: DataFrame) -> DataFrame:
 def differences(can: DataFrame, fcds: DataFrame, history: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Differences of the samples of ``can``/``fcds``; thresholds come from
     ``history`` (default: the same tables)."""
-    scored = scored_samples(can, fcds)
+    scored = materialized_scores(can, fcds)
     limits = thresholds(*history) if history else thresholds_from(scored)
     return differences_from(scored, limits)
 
