@@ -14,7 +14,7 @@ from roadlens.functions.timecols import utc_hour_of_day, utc_hour_start, window_
 from roadlens.functions.units import MISSING_SPEED, kmh
 from roadlens.operators.asof import aligned_timeline
 from roadlens.operators.percentile import approx_percentiles
-from roadlens.operators.timeline import BUCKET, mark_runs
+from roadlens.operators.timeline import BUCKET, Timeline, mark_runs
 from roadlens.plans.samples import KEPT_CAN_SQL, KEPT_FCDS_SQL, fcds_timeline
 from roadlens.schemas import CAN_COLUMNS, ROAD_COLUMNS, TRIP, TS
 from roadlens.sources.history import can_samples, fcds_samples
@@ -71,7 +71,11 @@ def road_curvature(fcds: DataFrame) -> DataFrame:
 
 def stats_road_type(can: DataFrame, fcds: DataFrame) -> DataFrame:
     """Speed statistics per functional road class over matched samples."""
-    a = aligned(can, fcds).where(matched())
+    return stats_road_type_from(aligned(can, fcds))
+
+
+def stats_road_type_from(aligned_rows: DataFrame) -> DataFrame:
+    a = aligned_rows.where(matched())
     return a.groupBy(F.col("functionalRoadClass").alias("road_class")).agg(
         F.count(F.lit(1)).alias("samples"),
         F.count_distinct(TRIP).alias("trips"),
@@ -83,14 +87,21 @@ def stats_road_type(can: DataFrame, fcds: DataFrame) -> DataFrame:
 
 def delta_speed_limit(can: DataFrame, fcds: DataFrame) -> DataFrame:
     """Speed above (positive) or below the known limit of the matched road, km/h."""
-    a = aligned(can, fcds)
+    return delta_speed_limit_from(aligned(can, fcds))
+
+
+def delta_speed_limit_from(a: DataFrame) -> DataFrame:
     return a.where(matched() & limit_known()).select(TS, TRIP, excess().alias("delta"))
 
 
 def overspeeding(can: DataFrame, fcds: DataFrame) -> DataFrame:
     """Runs of consecutive samples above a known limit; an unmatched sample,
     an unknown limit or a sample at or under the limit ends a run."""
-    tl = mark_runs(aligned_timeline(can, fcds), over_limit())
+    return overspeeding_from(aligned_timeline(can, fcds))
+
+
+def overspeeding_from(aligned_tl: Timeline) -> DataFrame:
+    tl = mark_runs(aligned_tl, over_limit())
     return (
         tl.df.where(F.col("run_id").isNotNull())
         .groupBy(TRIP, "run_id")
