@@ -1,7 +1,6 @@
 """Per-sample changes between consecutive kept samples of a trip.
 
-The reference names these result tables without defining them; the formulas
-here are this library's own. Each row pairs a kept sample with the trip's
+The formulas here are this library's own definitions. Each row pairs a kept sample with the trip's
 kept sample of the next-lower instant; a trip's first sample gives no row.
 Gaps are not bridged or capped and sentinel values are used as they are.
 """
