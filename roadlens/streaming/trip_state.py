@@ -18,6 +18,10 @@ For each finalized row it emits one output row, tagged by ``out_kind``:
 * ``overspeed``: a closed speeding run, emitted when a sample ends it or when
   the trip has been idle for ``trip_idle`` of event time.
 
+A trip's state is kept until it has been idle for ``trip_idle`` (default 7
+days of event time), so a trip that pauses for days still pairs its next
+sample with the last one; only after a longer pause does it start afresh.
+
 Rows of one trip and instant keep the greatest on the remaining columns, as
 in the batch jobs, so the final output equals the batch result whenever no
 row arrives later than the watermark delay.
@@ -249,7 +253,7 @@ def trip_events(
     fcds: DataFrame | None,
     lateness: str = "36 hours",
     tolerance_seconds: float = 5.0,
-    trip_idle_seconds: float = 36 * 3600,
+    trip_idle_seconds: float = 7 * 24 * 3600,
 ) -> DataFrame:
     """Run the per-trip processor over the two (streaming) sample frames."""
     can = can.withWatermark(TS, lateness)
