@@ -8,6 +8,8 @@ partitioning), then every table is a cheap projection or aggregation of it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,15 +68,25 @@ def result_tables(spark: SparkSession, can: DataFrame, fcds: DataFrame) -> dict[
     }
 
 
-def refresh_results(spark: SparkSession, can: DataFrame, fcds: DataFrame, targets: dict) -> DataFrame:
+def refresh_results(
+    spark: SparkSession, can: DataFrame, fcds: DataFrame, targets: dict, parallel_jobs: int = 4
+) -> DataFrame:
     """Replace the rows of every table in ``targets`` (name -> table) and
-    return ``table_name, row_count`` read back from the tables."""
+    return ``table_name, row_count`` read back from the tables.
+
+    The tables are independent once the shared inputs are materialized, so
+    they are written by up to ``parallel_jobs`` concurrent Spark jobs, which
+    keeps the cluster busy while small tables finish.
+    """
     tables = result_tables(spark, can, fcds)
-    counts = []
-    for name in RESULT_TABLES:
+
+    def write(name: str) -> tuple[str, int]:
         target = targets[name]
         target.replace(tables[name])
-        counts.append((name, target.read(spark).count()))
+        return name, target.read(spark).count()
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        counts = list(pool.map(write, RESULT_TABLES))
     schema = T.StructType(
         [T.StructField("table_name", T.StringType(), False), T.StructField("row_count", T.LongType(), False)]
     )
