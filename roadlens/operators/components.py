@@ -5,8 +5,9 @@ label; each round a node takes the smallest label among itself and its
 neighbours, then the label of its label. Labels only fall, and a component
 settles on its smallest node after a number of rounds that grows with the
 logarithm of its size in practice. Each round is a few joins and a
-map-side-combined ``min``; the labels are checkpointed every round so the
-plan does not grow, and a single count decides whether to go on.
+map-side-combined ``min``; the labels of every round are written to a table
+in the shared folder and read back, so neither the plan nor Spark's size
+estimates grow with the rounds, and a single count decides whether to go on.
 
 A large component makes one label very common; the join on it is split by
 Spark's skew-join handling (adaptive execution), not sent to one task.
@@ -17,18 +18,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.session import run_dir
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+
+def _materialize(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, max_rounds: int = 100, work_dir: str | None = None
+) -> DataFrame:
     """``nodes(node)``, ``edges(src, dst)`` -> ``node, component``, where
     component is the smallest node of the component (by the column's
-    ordering; strings compare in UTF-8 byte order)."""
+    ordering; strings compare in UTF-8 byte order). Rounds are written under
+    ``work_dir`` (default: a new folder in the session's shared folder)."""
+    spark = nodes.sparkSession
+    work_dir = work_dir or run_dir(spark, "components")
     nb = edges.where(F.col("src") != F.col("dst"))
     nb = nb.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
         nb.select(F.col("dst").alias("a"), F.col("src").alias("b"))
     ).distinct()
-    nb = nb.checkpoint(eager=True)
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
+    nb = _materialize(nb, f"{work_dir}/edges")
+    labels = _materialize(nodes.select(F.col("node"), F.col("node").alias("label")).distinct(), f"{work_dir}/round=0")
+    for i in range(1, max_rounds + 1):
         offer = (
             nb.join(labels.withColumnRenamed("node", "a"), "a")
             .groupBy(F.col("b").alias("node"))
@@ -41,7 +54,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         nxt = step.join(hop, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
         )
-        nxt = nxt.checkpoint(eager=True)
+        nxt = _materialize(nxt, f"{work_dir}/round={i}")
         changed = (
             nxt.alias("n")
             .join(labels.alias("o"), "node")
