@@ -19,7 +19,7 @@ from roadlens.operators.timeline import (
     DEFAULT_BUCKET_SECONDS,
     Timeline,
     build_timeline,
-    scan,
+    scan_many,
 )
 from roadlens.schemas import CAN_COLUMNS, ROAD_COLUMNS, TRIP, TS
 
@@ -32,6 +32,7 @@ def aligned_timeline(
     fcds: DataFrame,
     tolerance_seconds: float = 5.0,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    prev_cols: list[str] | None = None,
 ) -> Timeline:
     """Kept can samples with the road data of their trip's latest kept fix at
     or before them, if that fix is at most ``tolerance_seconds`` older.
@@ -40,6 +41,11 @@ def aligned_timeline(
     columns). Output rows hold the 23 can columns, ``road_timestamp`` and the
     18 road columns, null when nothing matches; a fix is taken whole, so a
     null curvature is never filled from an older fix.
+
+    With ``prev_cols``, rows also get struct ``prev``: the timestamp and
+    ``prev_cols`` of the previous kept sample of the trip. It is carried in
+    the same scan as the fix: on a sample row the fix value is null, so the
+    last fix strictly before the row equals the last fix up to it.
     """
     can_rest = CAN_COLUMNS[2:]
     can_struct = F.struct(*[F.col(c) for c in can_rest])
@@ -63,7 +69,11 @@ def aligned_timeline(
         F.col(KIND) == _FIX,
         F.struct(F.col(TS).alias("road_timestamp"), *[F.col(f"_fix.{c}").alias(c) for c in ROAD_COLUMNS]),
     )
-    tl = scan(tl, fix_value, "_match", how="last", include_current=True)
+    carries = {"_match": fix_value}
+    if prev_cols is not None:
+        fields = [F.col(TS).alias("timestamp")] + [F.col(f"_can.{c}").alias(c) for c in prev_cols]
+        carries["prev"] = F.when(F.col(KIND) == _CAN, F.struct(*fields))
+    tl = scan_many(tl, carries, how="last", include_current=False)
     age_us = F.unix_micros(F.col(TS)) - F.unix_micros(F.col("_match.road_timestamp"))
     fresh = age_us <= F.lit(int(round(tolerance_seconds * 1_000_000)))
     road = F.when(fresh, F.col("_match"))
@@ -73,12 +83,14 @@ def aligned_timeline(
         *[F.col(f"_can.{c}").alias(c) for c in can_rest],
         road.alias("_road"),
         BUCKET,
+        *(["prev"] if prev_cols is not None else []),
     )
     out = out.select(
         *CAN_COLUMNS,
         F.col("_road.road_timestamp").alias("road_timestamp"),
         *[F.col(f"_road.{c}").alias(c) for c in ROAD_COLUMNS],
         BUCKET,
+        *(["prev"] if prev_cols is not None else []),
     )
     return Timeline(out, (TRIP,), (TS,))
 

@@ -171,7 +171,18 @@ def scan(
     ``how``: ``"last"`` = nearest non-null value, ``"sum"`` = running sum
     (0 when nothing precedes), ``"max"`` = running maximum.
     """
-    v = "_scan_v"
+    return scan_many(tl, {name: value}, how, include_current, reverse)
+
+
+def scan_many(
+    tl: Timeline,
+    values: dict[str, Column],
+    how: str = "last",
+    include_current: bool = True,
+    reverse: bool = False,
+) -> Timeline:
+    """:func:`scan` of several values with the same frame in one pass: one
+    window, one per-bucket summary and one carry join for all of them."""
     w = tl.window(descending=reverse).rowsBetween(
         Window.unboundedPreceding, 0 if include_current else -1
     )
@@ -185,17 +196,22 @@ def scan(
     else:
         raise ValueError(f"unknown scan {how!r}")
 
-    df = tl.df.withColumn(v, value).withColumn(name, inner(v, w))
+    df = tl.df
+    for i, (name, value) in enumerate(values.items()):
+        df = df.withColumn(f"_scan_v{i}", value).withColumn(name, inner(f"_scan_v{i}", w))
     bucket_order = F.col(BUCKET).desc() if reverse else F.col(BUCKET).asc()
     wb = (
         Window.partitionBy(*tl.keys)
         .orderBy(bucket_order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    tails = df.groupBy(*tl.part).agg(tail(v).alias("_tail"))
-    carry = tails.select(*tl.part, across(F.col("_tail"), wb).alias("_carry"))
+    tails = df.groupBy(*tl.part).agg(*[tail(f"_scan_v{i}").alias(f"_tail{i}") for i in range(len(values))])
+    carry = tails.select(
+        *tl.part, *[across(F.col(f"_tail{i}"), wb).alias(f"_carry{i}") for i in range(len(values))]
+    )
     out = _join_carry(tl, df, carry)
-    out = out.withColumn(name, combine(F.col(name), F.col("_carry"))).drop(v, "_carry")
+    for i, name in enumerate(values):
+        out = out.withColumn(name, combine(F.col(name), F.col(f"_carry{i}"))).drop(f"_scan_v{i}", f"_carry{i}")
     return tl.with_df(out)
 
 

@@ -44,7 +44,7 @@ RESULT_TABLES = [
 def result_tables(spark: SparkSession, can: DataFrame, fcds: DataFrame) -> dict[str, DataFrame]:
     """The fifteen result tables as DataFrames over shared, materialized inputs."""
     kin = kinematics.kinematics(can).checkpoint(eager=True)
-    tl = aligned_timeline(can, fcds)
+    tl = aligned_timeline(can, fcds, prev_cols=["dashboard_speed"])
     tl = tl.with_df(tl.df.checkpoint(eager=True))
     scored = safety.scored_from(tl).checkpoint(eager=True)
     limits = safety.thresholds_from(scored).checkpoint(eager=True)
@@ -59,7 +59,7 @@ def result_tables(spark: SparkSession, can: DataFrame, fcds: DataFrame) -> dict[
         "steering_angle_variation": kin.select(TS, TRIP, F.col("steering_variation").alias("variation")),
         "moving_average": kinematics.moving_average(can),
         "average_braking_time": kinematics.average_braking_time(can),
-        "stats_road_type": road.stats_road_type_from(tl.df.drop(BUCKET)),
+        "stats_road_type": road.stats_road_type_from(tl.df.drop(BUCKET, "prev")),
         "thresholds": limits,
         "differences": diffs,
         "is_safe": safety.is_safe_from(diffs),

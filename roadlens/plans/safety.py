@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.timecols import seconds_between
 from roadlens.operators.asof import aligned_timeline
 from roadlens.operators.percentile import approx_percentiles, discrete_percentile
-from roadlens.operators.timeline import Timeline, mark_runs, with_previous
+from roadlens.operators.timeline import Timeline, mark_runs
 from roadlens.plans.kinematics import speed_change_rate
 from roadlens.plans.road import ALIGNED_CTE, matched
 from roadlens.plans.samples import KEPT_CAN_SQL, can_timeline
@@ -20,11 +20,12 @@ from roadlens.sources.history import can_samples, fcds_samples
 def scored_samples(can: DataFrame, fcds: DataFrame) -> DataFrame:
     """The base set: samples that have an acceleration value and a road match,
     with ``road_class`` and ``abs_acceleration``."""
-    return scored_from(aligned_timeline(can, fcds))
+    return scored_from(aligned_timeline(can, fcds, prev_cols=["dashboard_speed"]))
 
 
 def scored_from(aligned_tl: Timeline) -> DataFrame:
-    tl = with_previous(aligned_tl, ["dashboard_speed"])
+    """Scored samples of an aligned timeline that carries ``prev``."""
+    tl = aligned_tl
     return tl.df.where(F.col("prev").isNotNull() & matched()).select(
         TS,
         TRIP,
