@@ -10,16 +10,20 @@ from roadlens.schemas import TRIP, TS
 from roadlens.session import run_dir
 from roadlens.sinks.tables import ParquetTable
 from roadlens.sources.history import read_table
-from roadlens.sources.wire import decode_wire, quarantined, well_formed
+from roadlens.sources.wire import decode_wire, decoded_schema, quarantined, well_formed
 
 
-def decode_with_quarantine(wire: DataFrame, record: str, quarantine: ParquetTable | None) -> DataFrame:
-    """Well-formed records as rows of ``record`` plus their partition and
-    offset; malformed ones go to ``quarantine`` with the reason."""
-    decoded = decode_wire(wire, record)
-    if quarantine is not None:
+def decode_to_tables(wire: DataFrame, record: str, target: ParquetTable, quarantine: ParquetTable) -> None:
+    """Decode once and write well-formed records (every field plus partition
+    and offset) to ``target`` and malformed ones (partition, offset, reason)
+    to ``quarantine``. The decoded frame is kept for the second write, so
+    records are decoded only once."""
+    decoded = decode_wire(wire, record).persist()
+    try:
+        target.append(well_formed(decoded))
         quarantine.append(quarantined(decoded))
-    return well_formed(decoded)
+    finally:
+        decoded.unpersist()
 
 
 def late_messages(wire: DataFrame) -> DataFrame:
@@ -30,15 +34,9 @@ def late_messages(wire: DataFrame) -> DataFrame:
     maximum of earlier arrivals is a bucketed scan over the trip's arrivals,
     so the default trip id is spread over many tasks.
     """
-    arrivals = wire.select(
-        "value", "partition", "offset", F.col("timestamp").alias("_arrival")
-    )
-    decoded = decode_wire(arrivals, "can").select(TRIP, TS, "kafka_partition", "kafka_offset", "error")
-    keyed = decoded.join(
-        arrivals.select(F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"), "_arrival"),
-        ["kafka_partition", "kafka_offset"],
-    )
-    good = keyed.where(F.col("error").isNull()).drop("error")
+    arrivals = wire.select("value", "partition", "offset", F.col("timestamp").alias("_arrival"))
+    decoded = decode_wire(arrivals, "can", passthrough=["_arrival"])
+    good = decoded.where(F.col("error").isNull()).select(TRIP, TS, "kafka_partition", "kafka_offset", "_arrival")
     tl = build_timeline(good, keys=(TRIP,), order=("_arrival", "kafka_partition", "kafka_offset"))
     tl = scan(tl, F.unix_micros(TS), "_seen", how="max", include_current=False)
     short_ms = F.when(
@@ -54,14 +52,20 @@ def late_messages(wire: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
+def _decode_job(spark: SparkSession, folder: str, record: str) -> DataFrame:
+    base = run_dir(spark, f"{record}_decode")
+    target, quarantine = ParquetTable(f"{base}/decoded"), ParquetTable(f"{base}/quarantine")
+    decode_to_tables(read_table(spark, folder, f"{record}_wire"), record, target, quarantine)
+    schema = decoded_schema(record)
+    return target.read(spark).select(*[f.name for f in schema.fields if f.name != "error"])
+
+
 def can_decode_job(spark: SparkSession, folder: str) -> DataFrame:
-    q = ParquetTable(run_dir(spark, "can_quarantine"))
-    return decode_with_quarantine(read_table(spark, folder, "can_wire"), "can", q)
+    return _decode_job(spark, folder, "can")
 
 
 def fcds_decode_job(spark: SparkSession, folder: str) -> DataFrame:
-    q = ParquetTable(run_dir(spark, "fcds_quarantine"))
-    return decode_with_quarantine(read_table(spark, folder, "fcds_wire"), "fcds", q)
+    return _decode_job(spark, folder, "fcds")
 
 
 def late_messages_job(spark: SparkSession, folder: str) -> DataFrame:
