@@ -1,7 +1,8 @@
 """Per-sample changes between consecutive kept samples of a trip.
 
-The formulas here are this library's own definitions. Each row pairs a kept sample with the trip's
-kept sample of the next-lower instant; a trip's first sample gives no row.
+The formulas here are this library's own definitions. Each row pairs a kept
+sample with the trip's kept sample of the next-lower instant; a trip's first
+sample gives no row.
 Gaps are not bridged or capped and sentinel values are used as they are.
 """
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.timecols import seconds_between
 from roadlens.functions.units import kmh
-from roadlens.operators.timeline import with_previous
+from roadlens.operators.timeline import scan, with_next, with_previous
 from roadlens.plans.samples import KEPT_CAN_SQL, can_timeline
 from roadlens.schemas import TRIP, TS
 from roadlens.sources.history import can_samples
@@ -91,8 +92,6 @@ def time_in_speed_bands(
     credits the time to the band of its own speed. Negative speeds and the
     missing-speed code add nothing.
     """
-    from roadlens.operators.timeline import with_next
-
     tl = with_next(can_timeline(can), [])
     step = seconds_between(F.col("next.timestamp"), F.col(TS))
     speed = kmh("dashboard_speed")
@@ -141,8 +140,6 @@ def average_braking_time(can: DataFrame) -> DataFrame:
     ``brake = 0``. Episodes with no such end are left out. Every trip gets a
     row; ``avg_seconds`` is null when it has no completed episode.
     """
-    from roadlens.operators.timeline import scan
-
     tl = with_previous(can_timeline(can), ["brake"])
     zero_at = F.when(F.col("brake") == 0, F.col(TS))
     tl = scan(tl, zero_at, "_end", how="last", include_current=False, reverse=True)
@@ -157,8 +154,6 @@ def average_braking_time(can: DataFrame) -> DataFrame:
 
 def trip_segments(can: DataFrame, gap_seconds: float = 300.0) -> DataFrame:
     """Driving segments split wherever samples pause longer than the gap."""
-    from roadlens.operators.timeline import scan
-
     tl = with_previous(can_timeline(can), [])
     start = F.col("prev").isNull() | (_dt() > F.lit(gap_seconds))
     tl = scan(tl, start.cast("long"), "segment_no", how="sum")
