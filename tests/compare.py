@@ -48,11 +48,41 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in pdf_rows]
 
 
+def _split(row: tuple, digits: int) -> tuple[tuple, tuple]:
+    """Exact part (everything but floats) and float part."""
+    exact, approx = [], []
+    for v in row:
+        n = _norm(v, 17)
+        if isinstance(n, float):
+            exact.append("~")
+            approx.append(n)
+        else:
+            exact.append(n)
+    return tuple(exact), tuple(approx)
+
+
 def same_multiset(a: list[tuple], b: list[tuple], digits: int = 9) -> tuple[bool, str]:
-    ca = Counter(tuple(_norm(v, digits) for v in r) for r in a)
-    cb = Counter(tuple(_norm(v, digits) for v in r) for r in b)
-    if ca == cb:
+    """Equal as multisets; doubles compare with relative tolerance 10^-digits
+    (summation order differs between engines)."""
+    ga: dict = {}
+    gb: dict = {}
+    for rows, groups in ((a, ga), (b, gb)):
+        for r in rows:
+            k, f = _split(r, digits)
+            groups.setdefault(k, []).append(f)
+    bad = []
+    for k in set(ga) | set(gb):
+        xs, ys = sorted(ga.get(k, [])), sorted(gb.get(k, []))
+        if len(xs) != len(ys):
+            bad.append((k, len(xs), len(ys)))
+            continue
+        for x, y in zip(xs, ys):
+            if not all(
+                (isinstance(p, str) and p == q) or math.isclose(p, q, rel_tol=10.0 ** -digits, abs_tol=1e-12)
+                for p, q in zip(x, y)
+            ):
+                bad.append((k, x, y))
+                break
+    if not bad:
         return True, ""
-    only_a = list((ca - cb).elements())[:5]
-    only_b = list((cb - ca).elements())[:5]
-    return False, f"rows {sum(ca.values())} vs {sum(cb.values())}; only spark {only_a}; only sql {only_b}"
+    return False, f"rows {len(a)} vs {len(b)}; differing groups {bad[:5]}"
