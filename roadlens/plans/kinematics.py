@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.timecols import seconds_between
 from roadlens.functions.units import kmh
-from roadlens.operators.timeline import scan, with_next, with_previous
+from roadlens.operators.timeline import Timeline, scan, with_next, with_previous
 from roadlens.plans.samples import KEPT_CAN_SQL, can_timeline
 from roadlens.schemas import TRIP, TS
 from roadlens.sources.history import can_samples
@@ -32,7 +32,12 @@ def speed_change_rate() -> F.Column:
 
 def kinematics(can: DataFrame) -> DataFrame:
     """All difference measures of each kept sample that has a previous one."""
-    tl = with_previous(can_timeline(can), KINEMATIC_INPUTS)
+    return kinematics_from(can_timeline(can))
+
+
+def kinematics_from(kept: Timeline) -> DataFrame:
+    """:func:`kinematics` over an existing timeline of kept samples."""
+    tl = with_previous(kept, KINEMATIC_INPUTS)
     return tl.df.where(F.col("prev").isNotNull()).select(
         TS,
         TRIP,
@@ -118,7 +123,11 @@ def moving_average(can: DataFrame, size_seconds: int = 10, slide_seconds: int =
     Windows are ``[start, start + size)`` with ``start`` a multiple of the
     slide; every kept sample lies in ``size / slide`` windows.
     """
-    kept = can_timeline(can).df
+    return moving_average_from(can_timeline(can), size_seconds, slide_seconds)
+
+
+def moving_average_from(tl: Timeline, size_seconds: int = 10, slide_seconds: int = 5) -> DataFrame:
+    kept = tl.df
     w = F.window(TS, f"{size_seconds} seconds", f"{slide_seconds} seconds")
     return (
         kept.groupBy(TRIP, w.alias("w"))
@@ -140,7 +149,11 @@ def average_braking_time(can: DataFrame) -> DataFrame:
     ``brake = 0``. Episodes with no such end are left out. Every trip gets a
     row; ``avg_seconds`` is null when it has no completed episode.
     """
-    tl = with_previous(can_timeline(can), ["brake"])
+    return average_braking_time_from(can_timeline(can))
+
+
+def average_braking_time_from(kept: Timeline) -> DataFrame:
+    tl = with_previous(kept, ["brake"])
     zero_at = F.when(F.col("brake") == 0, F.col(TS))
     tl = scan(tl, zero_at, "_end", how="last", include_current=False, reverse=True)
     start = (F.col("brake") > 0) & (F.col("prev").isNull() | (F.col("prev.brake") == 0))

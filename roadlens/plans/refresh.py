@@ -1,7 +1,7 @@
 """Recompute every result table from stored history and replace its rows.
 
-The fifteen tables share their expensive inputs: the kept can samples with
-their previous sample, and the as-of alignment of samples to road fixes.
+The fifteen tables share their expensive inputs: the kept can samples (and
+their previous sample), and the as-of alignment of samples to road fixes.
 Each is computed once and written to the checkpoint folder (which keeps its
 partitioning), then every table is a cheap projection or aggregation of it.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from roadlens.operators.asof import aligned_timeline
 from roadlens.operators.timeline import BUCKET
 from roadlens.plans import history, kinematics, road, safety
+from roadlens.plans.samples import can_timeline
 from roadlens.schemas import TRIP, TS
 from roadlens.session import run_dir
 from roadlens.sinks.tables import ParquetTable
@@ -43,7 +44,9 @@ RESULT_TABLES = [
 
 def result_tables(spark: SparkSession, can: DataFrame, fcds: DataFrame) -> dict[str, DataFrame]:
     """The fifteen result tables as DataFrames over shared, materialized inputs."""
-    kin = kinematics.kinematics(can).checkpoint(eager=True)
+    kept = can_timeline(can)
+    kept = kept.with_df(kept.df.checkpoint(eager=True))
+    kin = kinematics.kinematics_from(kept).checkpoint(eager=True)
     tl = aligned_timeline(can, fcds, prev_cols=["dashboard_speed"])
     tl = tl.with_df(tl.df.checkpoint(eager=True))
     scored = safety.scored_from(tl).checkpoint(eager=True)
@@ -57,8 +60,8 @@ def result_tables(spark: SparkSession, can: DataFrame, fcds: DataFrame) -> dict[
         "road_curvature": road.road_curvature(fcds),
         "eco_zone_variation": kin.select(TS, TRIP, F.col("eco_variation").alias("variation")),
         "steering_angle_variation": kin.select(TS, TRIP, F.col("steering_variation").alias("variation")),
-        "moving_average": kinematics.moving_average(can),
-        "average_braking_time": kinematics.average_braking_time(can),
+        "moving_average": kinematics.moving_average_from(kept),
+        "average_braking_time": kinematics.average_braking_time_from(kept),
         "stats_road_type": road.stats_road_type_from(tl.df.drop(BUCKET, "prev")),
         "thresholds": limits,
         "differences": diffs,
