@@ -6,15 +6,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that suit every job of the library. Callers on a cluster usually
-# set these in their own configuration; these are applied only when unset.
-DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-}
-
-
 def local_session(app: str = "roadlens", cores: int = 8, partitions: int = 8) -> SparkSession:
     """A local session for tests and single-machine runs (UI off)."""
     return (
