@@ -62,10 +62,12 @@ def thresholds_approx(can: DataFrame, fcds: DataFrame, p: float = 0.95, accuracy
 def differences_from(scored: DataFrame, limits: DataFrame) -> DataFrame:
     """|acceleration| minus the threshold of the sample's road class.
 
-    ``limits`` has one row per road class, a handful of rows, so the join is
-    planned as a broadcast by Spark's size check.
+    ``limits`` has one row per functional road class, a code list of under a
+    dozen values, so it is broadcast: joining on the class by shuffle would
+    put each class's samples in one task.
     """
-    return scored.join(limits.select("road_class", "threshold"), "road_class").select(
+    small = F.broadcast(limits.select("road_class", "threshold"))
+    return scored.join(small, "road_class").select(
         TS, TRIP, "road_class", (F.col("abs_acceleration") - F.col("threshold")).alias("difference")
     )
 
