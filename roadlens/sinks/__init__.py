@@ -1,0 +1 @@
+"""Result tables in Parquet folders or relational databases."""
