@@ -1,16 +1,17 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation with pointer jumping: every node starts with its own
-label; each round a node takes the smallest label among itself and its
-neighbours, then the label of its label. Labels only fall, and a component
-settles on its smallest node after a number of rounds that grows with the
-logarithm of its size in practice. Each round is a few joins and a
-map-side-combined ``min``; the labels of every round are written to a table
-in the shared folder and read back, so neither the plan nor Spark's size
-estimates grow with the rounds, and a single count decides whether to go on.
-
-A large component makes one label very common; the join on it is split by
-Spark's skew-join handling (adaptive execution), not sent to one task.
+Alternating large-star and small-star steps (Kiveris et al., "Connected
+Components in MapReduce and Beyond", SoCC 2014). Each step links every node
+to the smallest node of a neighbourhood, so every component contracts to a
+star centred on its smallest node within O(log^2 n) rounds, independent of
+the graph's diameter. Road graphs are long chains, where plain min-label
+propagation would need a round per link of the longest chain.
+
+Each step is one map-side-combined ``min`` per node and one join. The edge
+set of every round is written to a table in the shared folder and read back,
+so neither the plan nor Spark's size estimates grow with the rounds. A
+component's centre has an edge to each member; the join on it is split by
+Spark's skew-join handling, not sent to one task.
 """
 
 from __future__ import annotations
@@ -26,43 +27,62 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Edges ``(a, b)`` in both directions, self loops dropped."""
+    e = edges.where(F.col("a") != F.col("b"))
+    return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _canonical(edges: DataFrame) -> DataFrame:
+    """Undirected edges once each, as (larger, smaller), self loops dropped."""
+    return (
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of ``u`` to the smallest of ``u`` and its
+    neighbours."""
+    nb = _both_ways(edges)
+    low = nb.groupBy("a").agg(F.min("b").alias("m"))
+    linked = nb.join(low, "a").where(F.col("b") > F.col("a"))
+    return _canonical(linked.select(F.col("b").alias("a"), F.least(F.col("a"), F.col("m")).alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link ``u`` and its smaller neighbours to the smallest of them."""
+    nb = _both_ways(edges).where(F.col("b") < F.col("a"))
+    low = nb.groupBy("a").agg(F.min("b").alias("m"))
+    members = nb.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    own = low.select(F.col("a"), F.col("m").alias("b"))
+    return _canonical(members.unionByName(own))
+
+
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 100, work_dir: str | None = None
+    nodes: DataFrame, edges: DataFrame, max_rounds: int = 200, work_dir: str | None = None
 ) -> DataFrame:
     """``nodes(node)``, ``edges(src, dst)`` -> ``node, component``, where
     component is the smallest node of the component (by the column's
-    ordering; strings compare in UTF-8 byte order). Rounds are written under
-    ``work_dir`` (default: a new folder in the session's shared folder)."""
+    ordering; strings compare in UTF-8 byte order). A node without edges is
+    its own component. Rounds are written under ``work_dir`` (default: a new
+    folder in the session's shared folder)."""
     spark = nodes.sparkSession
     work_dir = work_dir or run_dir(spark, "components")
-    nb = edges.where(F.col("src") != F.col("dst"))
-    nb = nb.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        nb.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    ).distinct()
-    nb = _materialize(nb, f"{work_dir}/edges")
-    labels = _materialize(nodes.select(F.col("node"), F.col("node").alias("label")).distinct(), f"{work_dir}/round=0")
+    current = _materialize(
+        _canonical(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))), f"{work_dir}/round=0"
+    )
     for i in range(1, max_rounds + 1):
-        offer = (
-            nb.join(labels.withColumnRenamed("node", "a"), "a")
-            .groupBy(F.col("b").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        step = labels.join(offer, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        nxt = step.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
-        )
-        nxt = _materialize(nxt, f"{work_dir}/round={i}")
-        changed = (
-            nxt.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = nxt
+        nxt = _materialize(_small_star(_large_star(current)), f"{work_dir}/round={i}")
+        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        current = nxt
         if changed == 0:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    # At the fixed point every edge joins a member (a) to its component's
+    # smallest node (b); the smallest node itself has no edge to a smaller one.
+    centre = current.groupBy("a").agg(F.min("b").alias("component"))
+    labelled = nodes.select("node").distinct().join(
+        centre.withColumnRenamed("a", "node"), "node", "left"
+    )
+    return labelled.select("node", F.coalesce(F.col("component"), F.col("node")).alias("component"))
