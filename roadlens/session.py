@@ -18,6 +18,28 @@ def local_session(app: str = "roadlens", cores: int = 8, partitions: int = 8) ->
     )
 
 
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Shuffle and scan settings for an input of ``input_bytes``.
+
+    Every ordered job shuffles its input once by trip and time bucket, so the
+    shuffle must start with enough partitions for each to fit an executor
+    task (about ``partition_bytes`` of input); adaptive execution then merges
+    partitions that turn out small. Adaptive execution never splits a large
+    partition, so the starting number is what bounds task size. For 100 TB
+    at 256 MB this gives about 400,000 shuffle partitions.
+    """
+    parts = max(8, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 

@@ -30,3 +30,12 @@ def test_retried_batch_replaces_its_rows(spark, tmp_path):
     write_batch(df, path, 1)
     write_batch(df.limit(2), path, 1)
     assert read_batches(spark, path).count() == 7
+
+
+def test_scale_settings_bound_partition_size():
+    from roadlens.session import scale_settings
+
+    s = scale_settings(100 * 1024**4)
+    assert int(s["spark.sql.shuffle.partitions"]) == 409600
+    assert s["spark.sql.adaptive.enabled"] == "true"
+    assert int(scale_settings(1)["spark.sql.shuffle.partitions"]) == 8
