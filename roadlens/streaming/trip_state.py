@@ -24,7 +24,10 @@ sample with the last one; only after a longer pause does it start afresh.
 
 Rows of one trip and instant keep the greatest on the remaining columns, as
 in the batch jobs, so the final output equals the batch result whenever no
-row arrives later than the watermark delay.
+row arrives later than the watermark delay. A later row is still used if its
+trip has not yet finalized anything after it; once rows after it are final
+(emitted), it is left out, so every emitted row is emitted once and never
+revised.
 """
 
 from __future__ import annotations
