@@ -7,6 +7,7 @@ from roadlens.functions.timecols import (
     utc_day,
     utc_hour_of_day,
     utc_hour_start,
+    window_start,
 )
 from roadlens.functions.units import MISSING_SPEED, kmh
 
@@ -20,4 +21,5 @@ __all__ = [
     "utc_day",
     "utc_hour_of_day",
     "utc_hour_start",
+    "window_start",
 ]
