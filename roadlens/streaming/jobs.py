@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.schemas import CAN_COLUMNS, TRIP, TS
+from roadlens.streaming import finalize as F_
 from roadlens.streaming import trip_state as S
 from roadlens.streaming.batches import write_batch
 
@@ -28,6 +29,29 @@ TRIP_TABLES = (
 )
 
 
+def start_finalizer(
+    can: DataFrame,
+    fcds: DataFrame | None,
+    final_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    lateness: str = "36 hours",
+) -> StreamingQuery:
+    """First stage: hold rows per trip and hour until final, then store them
+    (and the watermark reached) under ``final_path``."""
+    rows = F_.final_rows(can, fcds, lateness)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        F_.write_final(batch, final_path, batch_id)
+
+    return (
+        rows.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "10 seconds"}))
+        .start()
+    )
+
+
 def start_trip_tables(
     can: DataFrame,
     fcds: DataFrame | None,
@@ -37,15 +61,23 @@ def start_trip_tables(
     limits: DataFrame | None = None,
     trigger: dict | None = None,
     lateness: str = "36 hours",
+    final: DataFrame | None = None,
 ) -> StreamingQuery:
     """Write the chosen tables under ``base_path/<table>``.
 
+    With ``final`` (the first stage's table read by
+    :func:`roadlens.streaming.finalize.read_final`), the per-trip processor
+    runs behind the hour-spread first stage; otherwise it reads ``can`` and
+    ``fcds`` directly and keeps each trip's pending rows itself.
     ``limits`` (road_class, threshold) is a static table computed once from
     history; it is needed for ``differences``.
     """
     if "differences" in tables and limits is None:
         raise ValueError("differences needs the thresholds table")
-    events = S.trip_events(can, fcds, lateness=lateness)
+    if final is not None:
+        events = S.trip_events_from_final(final)
+    else:
+        events = S.trip_events(can, fcds, lateness=lateness)
     views = {
         "align_road": S.aligned_samples,
         "kinematics": S.kinematic_rows,

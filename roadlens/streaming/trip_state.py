@@ -258,11 +258,28 @@ def trip_events(
     tolerance_seconds: float = 5.0,
     trip_idle_seconds: float = 7 * 24 * 3600,
 ) -> DataFrame:
-    """Run the per-trip processor over the two (streaming) sample frames."""
+    """Run the per-trip processor over the two (streaming) sample frames.
+
+    Single-query form: the trip's pending rows wait in its own state. For
+    large fleets use :func:`trip_events_from_final` behind the hour-spread
+    first stage of :mod:`roadlens.streaming.finalize`.
+    """
     can = can.withWatermark(TS, lateness)
     if fcds is not None:
         fcds = fcds.withWatermark(TS, lateness)
-    both = unify(can, fcds)
+    return _process(unify(can, fcds), tolerance_seconds, trip_idle_seconds)
+
+
+def trip_events_from_final(
+    final: DataFrame, tolerance_seconds: float = 5.0, trip_idle_seconds: float = 7 * 24 * 3600
+) -> DataFrame:
+    """Run the per-trip processor over rows that are already final (see
+    :func:`roadlens.streaming.finalize.read_final`). Its watermark has no
+    delay, so a trip holds at most the rows of the latest batch."""
+    return _process(final, tolerance_seconds, trip_idle_seconds)
+
+
+def _process(both: DataFrame, tolerance_seconds: float, trip_idle_seconds: float) -> DataFrame:
     fn = make_processor(int(tolerance_seconds * 1_000_000), int(trip_idle_seconds * 1_000_000))
     return both.groupBy(TRIP).applyInPandasWithState(
         fn, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
