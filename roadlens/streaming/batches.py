@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
@@ -17,9 +18,17 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
-    """All rows written by :func:`write_batch` (the batch column dropped)."""
+    """All rows written by :func:`write_batch` (the batch column dropped).
+
+    Before the first batch is written the table has no files; with a
+    ``schema`` that reads as an empty table."""
     reader = spark.read.option("basePath", table_path)
     if schema is not None:
-        schema = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType(), True)])
-        reader = reader.schema(schema)
-    return reader.parquet(f"{table_path}/batch=*").drop("batch")
+        full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType(), True)])
+        reader = reader.schema(full)
+    try:
+        return reader.parquet(f"{table_path}/batch=*").drop("batch")
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)

@@ -39,3 +39,10 @@ def test_scale_settings_bound_partition_size():
     assert int(s["spark.sql.shuffle.partitions"]) == 409600
     assert s["spark.sql.adaptive.enabled"] == "true"
     assert int(scale_settings(1)["spark.sql.shuffle.partitions"]) == 8
+
+
+def test_table_without_batches_reads_empty_with_schema(spark, tmp_path):
+    from roadlens.schemas import SPEED_SCHEMA
+
+    df = read_batches(spark, str(tmp_path / "none"), SPEED_SCHEMA)
+    assert df.count() == 0 and df.columns == ["timestamp", "trip_id", "speed"]
