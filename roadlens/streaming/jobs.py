@@ -62,9 +62,14 @@ def start_trip_tables(
     trigger: dict | None = None,
     lateness: str = "36 hours",
     final: DataFrame | None = None,
+    jdbc_tables: dict | None = None,
 ) -> StreamingQuery:
     """Write the chosen tables under ``base_path/<table>``.
 
+    ``jdbc_tables`` (table name -> :class:`roadlens.sinks.tables.JdbcTable`)
+    also appends each batch's rows to the result database; the Parquet
+    tables are exactly once, the database inserts at least once on retry.
+
     With ``final`` (the first stage's table read by
     :func:`roadlens.streaming.finalize.read_final`), the per-trip processor
     runs behind the hour-spread first stage; otherwise it reads ``can`` and
@@ -92,7 +97,10 @@ def start_trip_tables(
         batch = batch.persist()
         try:
             for name in tables:
-                write_batch(views[name](batch), f"{base_path}/{name}", batch_id)
+                rows = views[name](batch)
+                write_batch(rows, f"{base_path}/{name}", batch_id)
+                if jdbc_tables and name in jdbc_tables:
+                    jdbc_tables[name].append(rows)
         finally:
             batch.unpersist()
 
