@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from roadlens.operators.timeline import (
     BUCKET,
-    DEFAULT_BUCKET_SECONDS,
     Timeline,
     build_timeline,
     scan_many,
@@ -31,7 +30,7 @@ def aligned_timeline(
     can: DataFrame,
     fcds: DataFrame,
     tolerance_seconds: float = 5.0,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
     prev_cols: list[str] | None = None,
 ) -> Timeline:
     """Kept can samples with the road data of their trip's latest kept fix at

@@ -34,8 +34,16 @@ from roadlens.schemas import TRIP, TS
 
 BUCKET = "_bucket"
 # Default time bucket. At 1 Hz a normal trip puts 60 rows in a bucket; the
-# default trip id is cut into one group per minute of fleet time.
+# default trip id is cut into one group per minute of fleet time. A session
+# can change it with this setting (smaller when one id is very dense).
 DEFAULT_BUCKET_SECONDS = 60
+BUCKET_SETTING = "roadlens.timeline.bucketSeconds"
+
+
+def bucket_seconds_of(df: DataFrame) -> int:
+    """The bucket width set on the session, or the default."""
+    value = df.sparkSession.conf.get(BUCKET_SETTING, None)
+    return int(value) if value else DEFAULT_BUCKET_SECONDS
 
 
 def time_bucket(ts: Column, bucket_seconds: int) -> Column:
@@ -71,13 +79,17 @@ def build_timeline(
     df: DataFrame,
     keys: Sequence[str] = (TRIP,),
     order: Sequence[str] = (TS,),
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
     dedup: bool = False,
 ) -> Timeline:
     """Partition ``df`` into a :class:`Timeline`, optionally keeping one row per
     ``keys + order``: the row greatest on the remaining columns, in column
-    order, nulls lowest. The de-duplication shares the single shuffle."""
+    order, nulls lowest. The de-duplication shares the single shuffle.
+    ``bucket_seconds`` defaults to the session setting (see
+    :func:`bucket_seconds_of`)."""
     keys, order = tuple(keys), tuple(order)
+    if bucket_seconds is None:
+        bucket_seconds = bucket_seconds_of(df)
     # A row without a key or an instant belongs to no series. Stating this
     # filter up front also keeps both inputs of the carry join identical, so
     # Spark reuses one shuffle for them instead of scanning twice.

@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from roadlens.operators.timeline import DEFAULT_BUCKET_SECONDS, Timeline, build_timeline
+from roadlens.operators.timeline import Timeline, build_timeline
 from roadlens.schemas import CAN_COLUMNS, FCDS_COLUMNS
 
 
-def can_timeline(can: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> Timeline:
+def can_timeline(can: DataFrame, bucket_seconds: int | None = None) -> Timeline:
     return build_timeline(can.select(*CAN_COLUMNS), bucket_seconds=bucket_seconds, dedup=True)
 
 
-def fcds_timeline(fcds: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> Timeline:
+def fcds_timeline(fcds: DataFrame, bucket_seconds: int | None = None) -> Timeline:
     return build_timeline(fcds.select(*FCDS_COLUMNS), bucket_seconds=bucket_seconds, dedup=True)
 
 

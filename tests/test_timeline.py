@@ -59,3 +59,20 @@ def test_scans_match_plain_windows(spark, seed, n, width):
         F.when(member, F.sum((~member).cast("long")).over(upto)).alias("run_id"),
     )
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_bucket_width_setting_changes_nothing_in_results(spark, data_root):
+    from roadlens.operators.timeline import BUCKET_SETTING
+    from roadlens.plans import history, road
+    from roadlens.sources.history import can_samples, fcds_samples, read_table
+
+    folder = f"{data_root}/odd"
+    can, fcds = can_samples(spark, folder), fcds_samples(spark, folder)
+    store = read_table(spark, folder, "speed_store")
+    base = [sorted(road.overspeeding(can, fcds).collect()), sorted(history.speed_reconciliation(can, store).collect())]
+    spark.conf.set(BUCKET_SETTING, "5")
+    try:
+        narrow = [sorted(road.overspeeding(can, fcds).collect()), sorted(history.speed_reconciliation(can, store).collect())]
+    finally:
+        spark.conf.unset(BUCKET_SETTING)
+    assert narrow == base
