@@ -265,10 +265,16 @@ def mark_runs(
         tl2 = scan(tl.with_df(df), (~F.col("_member")).cast("long"), "_runs", how="sum")
         out = tl2.df
     else:
+        # A ``prev`` column of the caller is set aside while this one is used.
+        saved = "prev" in df.columns
+        if saved:
+            df = df.withColumnRenamed("prev", "_saved_prev")
         tl2 = with_previous(tl.with_df(df), ["_member", *prev_cols], name="prev")
         cont = F.coalesce(continues, F.lit(False))
         start = F.col("_member") & ~(F.coalesce(F.col("prev._member"), F.lit(False)) & cont)
         df = tl2.df.withColumn("_start", start.cast("long")).drop("prev")
+        if saved:
+            df = df.withColumnRenamed("_saved_prev", "prev")
         out = scan(tl.with_df(df), F.col("_start"), "_runs", how="sum").df
     out = out.withColumn(name, F.when(F.col("_member"), F.col("_runs")))
     return tl.with_df(out.drop("_member", "_start", "_runs"))

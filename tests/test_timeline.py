@@ -76,3 +76,13 @@ def test_bucket_width_setting_changes_nothing_in_results(spark, data_root):
     finally:
         spark.conf.unset(BUCKET_SETTING)
     assert narrow == base
+
+
+def test_runs_with_continuation_keep_an_existing_prev_column(spark):
+    df = _frame(spark, _rows(11, 60))
+    tl = with_previous(build_timeline(df, bucket_seconds=7), ["v"])
+    before = sorted(tl.df.select("trip_id", "timestamp", "prev").collect())
+    tl = mark_runs(tl, F.col("v").isNotNull(), continues=F.col("prev.v") == F.col("v"), prev_cols=["v"])
+    after = sorted(tl.df.select("trip_id", "timestamp", "prev").collect())
+    assert before == after
+    assert "run_id" in tl.df.columns
