@@ -7,24 +7,33 @@ star centred on its smallest node within O(log^2 n) rounds, independent of
 the graph's diameter. Road graphs are long chains, where plain min-label
 propagation would need a round per link of the longest chain.
 
-Each step is one map-side-combined ``min`` per node and one join. The edge
-set of every round is written to a table in the shared folder and read back,
-so neither the plan nor Spark's size estimates grow with the rounds. A
-component's centre has an edge to each member; the join on it is split by
-Spark's skew-join handling, not sent to one task.
+Each step is one map-side-combined ``min`` per node and one join of the edges
+with those minima. Both are written to tables in the shared folder first, so
+neither the plan nor Spark's size estimates grow with the rounds, and both
+sides of the join are plain shuffles: a component's centre has an edge to each
+member, and adaptive execution splits a skewed partition only in such a join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadlens.session import run_dir
 
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _edges_written(edges: DataFrame, path: str) -> tuple[DataFrame, tuple]:
+    """The written edges and a summary that equal edge sets share."""
+    seen = Observation()
+    digest = F.xxhash64("a", "b")
+    summed = F.sum(digest.cast("decimal(20,0)")).alias("total")
+    table = _materialize(edges.observe(seen, F.count(F.lit(1)).alias("n"), summed), path)
+    return table, (seen.get["n"], seen.get["total"])
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -42,47 +51,46 @@ def _canonical(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, path: str) -> DataFrame:
     """Link every larger neighbour of ``u`` to the smallest of ``u`` and its
     neighbours."""
     nb = _both_ways(edges)
-    low = nb.groupBy("a").agg(F.min("b").alias("m"))
+    low = _materialize(nb.groupBy("a").agg(F.min("b").alias("m")), path)
     linked = nb.join(low, "a").where(F.col("b") > F.col("a"))
     return _canonical(linked.select(F.col("b").alias("a"), F.least(F.col("a"), F.col("m")).alias("b")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link ``u`` and its smaller neighbours to the smallest of them."""
-    nb = _both_ways(edges).where(F.col("b") < F.col("a"))
-    low = nb.groupBy("a").agg(F.min("b").alias("m"))
-    members = nb.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+def _small_star(edges: DataFrame, path: str) -> DataFrame:
+    """Link ``u`` and its smaller neighbours to the smallest of them. ``edges``
+    run from the larger node to the smaller."""
+    low = _materialize(edges.groupBy("a").agg(F.min("b").alias("m")), path)
+    members = edges.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     own = low.select(F.col("a"), F.col("m").alias("b"))
     return _canonical(members.unionByName(own))
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 200, work_dir: str | None = None
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     """``nodes(node)``, ``edges(src, dst)`` -> ``node, component``, where
     component is the smallest node of the component (by the column's
     ordering; strings compare in UTF-8 byte order). A node without edges is
-    its own component. Rounds are written under ``work_dir`` (default: a new
-    folder in the session's shared folder)."""
-    spark = nodes.sparkSession
-    work_dir = work_dir or run_dir(spark, "components")
-    current = _materialize(
-        _canonical(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))), f"{work_dir}/round=0"
+    its own component. Steps repeat until the edges stop changing. They are
+    written under ``work_dir`` (default: a new folder in the session's shared
+    folder)."""
+    work_dir = work_dir or run_dir(nodes.sparkSession, "components")
+    current, summary = _edges_written(
+        _canonical(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))), f"{work_dir}/edges=0"
     )
-    for i in range(1, max_rounds + 1):
-        nxt = _materialize(_small_star(_large_star(current)), f"{work_dir}/round={i}")
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
+    step, before = 0, None
+    while summary[0] and summary != before:
+        step, before = step + 1, summary
+        large = _materialize(_large_star(current, f"{work_dir}/large_minima={step}"), f"{work_dir}/large={step}")
+        current, summary = _edges_written(
+            _small_star(large, f"{work_dir}/small_minima={step}"), f"{work_dir}/edges={step}"
+        )
     # At the fixed point every edge joins a member (a) to its component's
     # smallest node (b); the smallest node itself has no edge to a smaller one.
-    centre = current.groupBy("a").agg(F.min("b").alias("component"))
-    labelled = nodes.select("node").distinct().join(
-        centre.withColumnRenamed("a", "node"), "node", "left"
+    labels = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return (
+        nodes.select("node").distinct().join(labels, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
     )
-    return labelled.select("node", F.coalesce(F.col("component"), F.col("node")).alias("component"))

@@ -193,8 +193,8 @@ def road_network_components(fcds: DataFrame) -> DataFrame:
     nodes = fcds.where(F.col("linkid") != "").select(F.col("linkid").alias("node")).distinct()
     edges = _transitions(fcds).select(F.col("from_link").alias("src"), F.col("to_link").alias("dst")).distinct()
     cc = connected_components(nodes, edges)
-    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
-    return cc.select(F.col("node").alias("linkid"), "component", size.alias("component_size"))
+    sizes = cc.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return cc.join(sizes, "component").select(F.col("node").alias("linkid"), "component", "component_size")
 
 
 def link_travel_time(fcds: DataFrame) -> DataFrame:
