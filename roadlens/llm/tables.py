@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +35,17 @@ def replaced_columns(df: DataFrame, row: str, new: dict[str, str]) -> list[Colum
     input columns in one struct lets them have any name."""
     columns = {name.lower(): F.col(row)[name].alias(name) for name in df.columns}
     return list((columns | {name.lower(): F.col(source).alias(name) for name, source in new.items()}).values())
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches in slices of about ``limit`` bytes of text,
+    one row at least, which bounds what is made from a slice."""
+    for batch in batches:
+        start, size = 0, 0
+        for end, length in enumerate(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()):
+            if size and size + length > limit:
+                yield batch.slice(start, end - start)
+                start, size = end, 0
+            size += length
+        if start < batch.num_rows:
+            yield batch.slice(start)
