@@ -49,3 +49,20 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = 4 <<
             size += length
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """Whether a row is kept from learning: a fixed quarter, by its id."""
+    rest = F.crc32(F.col(id_col).cast("string").cast("binary")) % 4
+    return F.coalesce(rest == 2, F.lit(False))
+
+
+def bounded_sample(rows: DataFrame, id_col: str, class_col: str, limit: int) -> DataFrame:
+    """About ``limit`` rows of each class, or all of a smaller one: those with
+    the lowest hashes of their ids, so the choice is the same on every run."""
+    sizes = {row[0]: row[1] for row in rows.groupBy(class_col).count().collect()}
+    position = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(1_000_000))
+    share = F.lit(0)
+    for name, size in sizes.items():
+        share = F.when(F.col(class_col) == name, min(1_000_000, round(1e6 * limit / size))).otherwise(share)
+    return rows.where(position < share)
