@@ -4,8 +4,10 @@ Each language has a variable-order context tree over bytes: how often every
 byte followed each context of up to ``order`` bytes in its training texts. To
 code a byte, the longest context seen in training predicts it; a byte that the
 context never saw costs an escape to the next shorter one, and in the end eight
-bits. The statistics are frozen after training, so a text's code length under a
-language is an exact sum, and the shortest code names the language.
+bits. The statistics are frozen after training, so a passage's code length
+under a language is an exact sum, and the shortest code names its language. A
+text's language is that of most of its passages, so a quotation in another
+language does not decide.
 
 Contexts start at the space before a word. A word's code length is then the
 same wherever it stands, and is worked out once for each worker.
@@ -28,6 +30,8 @@ from roadlens.llm.tables import bounded_sample, documents, held_out
 UNDETERMINED = "und"
 #: Words whose code lengths are remembered; the table is emptied when full.
 REMEMBERED = 300_000
+#: Words of a passage.
+PASSAGE = 32
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -88,18 +92,23 @@ class LanguageModel:
         return bits
 
     def code_lengths(self, text: str) -> np.ndarray:
-        """Bits for the whole text under each language."""
+        """Bits for each passage of ``PASSAGE`` words under each language."""
         known, word = self.remembered.get, self._word
-        return np.frombuffer(b"".join([known(w) or word(w) for w in words_of(text)])).reshape(-1, len(self.languages)).sum(axis=0)
+        words = b"".join([known(w) or word(w) for w in words_of(text)])
+        bits = np.frombuffer(words).reshape(-1, len(self.languages))
+        return np.add.reduceat(bits, np.arange(0, len(bits), PASSAGE), axis=0)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The language with the shortest code and its probability, all being
-        equally likely beforehand; ``und`` and 0 without any letter."""
+        """The text's main language and its share: the mean over passages of
+        the language's probability, all being equally likely beforehand.
+        ``und`` and 0 without any letter."""
         if not text or not self.languages or not LETTER.search(text):
             return UNDETERMINED, 0.0
         bits = self.code_lengths(text)
-        best = int(bits.argmin())
-        return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
+        likely = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000))
+        shares = (likely / likely.sum(axis=1, keepdims=True)).mean(axis=0)
+        best = int(shares.argmax())
+        return self.languages[best], float(shares[best])
 
 
 def train_language_model(
