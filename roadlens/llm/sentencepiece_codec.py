@@ -19,12 +19,13 @@ import heapq
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.tables import documents, text_slices
@@ -34,6 +35,8 @@ SPACE = "\u2581"
 REMEMBERED = 300_000
 #: Longest word, in characters, worth remembering.
 LONGEST_REMEMBERED = 64
+#: Rank of a pair that doesn't merge.
+NEVER = 1 << 62
 #: Piece types of a model file.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
@@ -124,11 +127,26 @@ class Codec:
         # Characters of no longer piece never merge, so they end a word.
         merging = re.escape("".join(sorted({c for piece in normal if len(piece) > 1 for c in piece} - {SPACE})))
         self.words = re.compile(f"{SPACE}*[{merging}]+|{SPACE}+|[^{merging}{SPACE}]")
-        self.remembered: dict[str, tuple[bytes, bytes]] = {}
+        self.remembered: dict[str, bytes] = {}
 
     def _merged(self, word: str) -> list[str]:
         """The word's symbols after all merges: the best-ranked pair first,
         the leftmost of equals."""
+        symbols, rank = list(word), self.ranks.get
+        ranks = [rank(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
+        while ranks and (best := min(ranks)) < NEVER:
+            i = ranks.index(best)
+            symbols[i] += symbols.pop(i + 1)
+            ranks.pop(i)
+            if i < len(ranks):
+                ranks[i] = rank(symbols[i] + symbols[i + 1], NEVER)
+            if i:
+                ranks[i - 1] = rank(symbols[i - 1] + symbols[i], NEVER)
+        return symbols
+
+    def _merged_long(self, word: str) -> list[str]:
+        """:meth:`_merged` with a queue, whose time hardly grows faster than
+        the word."""
         symbols: list[str] = list(word)
         ranks, n = self.ranks, len(symbols)
         following, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -150,15 +168,18 @@ class Codec:
                 heapq.heappush(queue, (ranks[both], h, symbols[h], symbols[i]))
         return [symbol for symbol in symbols if symbol]
 
-    def _word(self, word: str) -> tuple[bytes, bytes]:
-        """Ids and byte lengths of a word's pieces, as packed integers."""
-        ids, lengths = [], []
-        for symbol in self._merged(word):
-            known, raw = self.ids.get(symbol), symbol.encode()
-            ids += [known] if known is not None else [self.byte_ids[value] for value in raw]
-            lengths += [len(raw)] if known is not None else [1] * len(raw)
-        found = struct.pack(f"<{len(ids)}i", *ids), struct.pack(f"<{len(ids)}i", *lengths)
-        if len(word) <= LONGEST_REMEMBERED:
+    def _word(self, word: str) -> bytes:
+        """Id and byte length of each of a word's pieces, as packed integers."""
+        short = len(word) <= LONGEST_REMEMBERED
+        pieces = array("i")
+        for symbol in self._merged(word) if short else self._merged_long(word):
+            if (known := self.ids.get(symbol)) is not None:
+                pieces.extend((known, len(symbol.encode())))
+            else:
+                for value in symbol.encode():
+                    pieces.extend((self.byte_ids[value], 1))
+        found = pieces.tobytes()
+        if short:
             if len(self.remembered) >= REMEMBERED:
                 self.remembered.clear()
             self.remembered[word] = found
@@ -184,10 +205,9 @@ class Codec:
         if self.dummy_prefix:
             escaped, source = SPACE + escaped, np.concatenate((source[[0, 0, 0]], source))
         known, word = self.remembered.get, self._word
-        parts = [known(w) or word(w) for w in self.words.findall(escaped)]
-        ids = np.frombuffer(b"".join([part[0] for part in parts]), np.int32)
-        lengths = np.frombuffer(b"".join([part[1] for part in parts]), np.int32)
-        return ids, source[np.concatenate(([0], np.cumsum(lengths)))]
+        pieces = np.frombuffer(b"".join([known(w) or word(w) for w in self.words.findall(escaped)]), np.int32)
+        ends = np.cumsum(pieces[1::2])
+        return pieces[::2], source[np.concatenate(([0], ends))]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids. Control pieces are silent, the first piece
@@ -216,62 +236,66 @@ def load_codec(spark: SparkSession, model_file: str):
     return spark.sparkContext.broadcast(Codec(bytes(data)))
 
 
-def encode_texts(docs: DataFrame, codec, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: its id, ``token_ids`` with the begin and
-    end pieces, and ``token_starts`` and ``token_ends``, the UTF-8 byte span of
-    the source that each piece stands for. A null text counts as empty and
-    gives the begin and end pieces alone."""
-    fields = [pa.field("id", pa.int64()), *(pa.field(n, pa.list_(pa.int32())) for n in ("token_ids", "token_starts", "token_ends"))]
+#: What :func:`encode_texts` can return for a text, by column name.
+OUTPUTS = {
+    "token_ids": "array<int>",
+    "token_starts": "array<int>",
+    "token_ends": "array<int>",
+    "packed_ids": "binary",
+    "decoded": "string",
+    "n_tokens": "bigint",
+}
+
+
+def encode_texts(
+    docs: DataFrame,
+    codec,
+    outputs: tuple[str, ...] = ("token_ids", "token_starts", "token_ends"),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """One row per row of ``docs``: its id and the ``outputs`` asked for.
+
+    ``token_ids`` are the text's piece ids with the begin and end pieces, and
+    ``token_starts`` and ``token_ends`` the UTF-8 byte span of the source that
+    each stands for. ``packed_ids`` holds the same ids as little-endian
+    unsigned 32-bit integers, the form that training loaders map into memory,
+    ``decoded`` the text decoded from them and ``n_tokens`` their number. A
+    null text counts as empty and gives the begin and end pieces alone.
+    """
+    def lists(arrays: list[np.ndarray]) -> pa.Array:
+        ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate(arrays).astype(np.int32))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = codec.value
         for part in text_slices(batches, "text"):
-            ids, starts, ends = [], [], []
-            for text in part.column("text").cast(pa.binary()):
-                pieces, offsets = model.encode(text.as_py() or b"")
-                ids.append(np.concatenate(([model.begin], pieces, [model.end])).astype(np.int32))
-                starts.append(np.concatenate(([0], offsets)).astype(np.int32))
-                ends.append(np.concatenate(([0], offsets[1:], offsets[-1:])).astype(np.int32))
-            sizes = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(sizes, np.concatenate(x)) for x in (ids, starts, ends)]
-            yield pa.RecordBatch.from_arrays([part.column("id"), *lists], schema=pa.schema([fields[0].with_type(part.schema.field("id").type), *fields[1:]]))
+            encoded = [model.encode(text.as_py() or b"") for text in part.column("text").cast(pa.binary())]
+            ids = [np.concatenate(([model.begin], pieces, [model.end])).astype("<u4") for pieces, _ in encoded]
+            make = {
+                "token_ids": lambda: lists(ids),
+                "token_starts": lambda: lists([np.concatenate(([0], offsets)) for _, offsets in encoded]),
+                "token_ends": lambda: lists([np.concatenate(([0], offsets[1:], offsets[-1:])) for _, offsets in encoded]),
+                "packed_ids": lambda: pa.array((x.tobytes() for x in ids), pa.binary()),
+                "decoded": lambda: pa.array((model.decode(x.tolist()) for x in ids), pa.string()),
+                "n_tokens": lambda: pa.array(map(len, ids), pa.int64()),
+            }
+            yield pa.RecordBatch.from_arrays([part.column("id"), *(make[name]() for name in outputs)], names=["id", *outputs])
 
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    arrays = ", ".join(f"{field.name} array<int>" for field in fields[1:])
-    kind = slim.schema["id"].dataType.simpleString()
-    return slim.mapInArrow(encode_batches, f"id {kind}, {arrays}").withColumnRenamed("id", id_col)
-
-
-def decode_ids(ids: Column, codec) -> Column:
-    """The text of a column of piece ids; null for null."""
-
-    @F.arrow_udf("string")
-    def of_batch(lists: pa.Array) -> pa.Array:
-        model = codec.value
-        return pa.array((None if ids.as_py() is None else model.decode(ids.values.to_pylist()) for ids in lists), pa.string())
-
-    return of_batch(ids)
-
-
-def packed_ids(ids: Column) -> Column:
-    """Piece ids as little-endian unsigned 32-bit integers in one binary."""
-
-    @F.arrow_udf("binary")
-    def of_batch(lists: pa.Array) -> pa.Array:
-        return pa.array((None if not ids.is_valid else ids.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes() for ids in lists), pa.binary())
-
-    return of_batch(ids)
+    columns = "".join(f", {name} {OUTPUTS[name]}" for name in outputs)
+    found = slim.mapInArrow(encode_batches, f"id {slim.schema['id'].dataType.simpleString()}{columns}")
+    return found.withColumnRenamed("id", id_col)
 
 
 def sentencepiece_query(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text for every
-    document, plus ``source_bytes``, where the last piece's span ends. The
-    model defaults to ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``."""
+    document. The model defaults to ``piece_bpe_32k.model`` in
+    ``$TOKENIZER_DIR``."""
     codec = load_codec(spark, model_file or f"file://{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
-    return encode_texts(documents(spark, folder), codec).select(
+    return encode_texts(documents(spark, folder), codec, ("n_tokens", "packed_ids", "decoded")).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("token_ids"), codec), 256).alias("decoded_sha256"),
-        F.element_at("token_ends", -1).alias("source_bytes"),
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
