@@ -16,7 +16,7 @@ member, and adaptive execution splits a skewed partition only in such a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.session import run_dir
@@ -29,11 +29,9 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
 
 def _edges_written(edges: DataFrame, path: str) -> tuple[DataFrame, tuple]:
     """The written edges and a summary that equal edge sets share."""
-    seen = Observation()
-    digest = F.xxhash64("a", "b")
-    summed = F.sum(digest.cast("decimal(20,0)")).alias("total")
-    table = _materialize(edges.observe(seen, F.count(F.lit(1)).alias("n"), summed), path)
-    return table, (seen.get["n"], seen.get["total"])
+    table = _materialize(edges, path)
+    digest = F.xxhash64("a", "b").cast("decimal(20,0)")
+    return table, tuple(table.agg(F.count(F.lit(1)), F.sum(digest)).first())
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
