@@ -39,14 +39,23 @@ MOST_CENTRES, CENTRE_SAMPLE = 4_096, 20_000
 CONSIDERED, KEPT, ALPHA = 48, 16, 1.2
 #: Width of the greedy search, and how far outside the range it expands.
 BEAM, SLACK = 8, 0.05
-#: Node pairs handled at once.
-PAIRS = 1 << 16
+#: Node pairs whose vectors are gathered at once.
+PAIRS = 1 << 15
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def cosines_of(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cosines of the unit vectors at positions ``a`` and ``b``, pair by pair."""
+    found = np.empty(len(a))
+    for start in range(0, len(a), PAIRS):
+        part = slice(start, start + PAIRS)
+        found[part] = np.einsum("nd,nd->n", vectors[a[part]], vectors[b[part]])
+    return found
+
+
 def centres(sample: np.ndarray, count: int, rounds: int = 4) -> np.ndarray:
     """``count`` unit vectors spread over the sample by k-means."""
     chosen = sample[np.linspace(0, len(sample) - 1, count).astype(int)]
@@ -107,7 +116,7 @@ def search_range(vectors: np.ndarray, graph: np.ndarray, threshold: float) -> tu
         new = (after >= 0) & ~visited[who, after]
         who, after = np.divmod(np.unique(who[new].astype(np.int64) * n + after[new]), n)
         visited[who, after] = True
-        return who, after, np.einsum("nd,nd->n", vectors[who], vectors[after])
+        return who, after, cosines_of(vectors, who, after)
 
     while (searching := is_open.any(axis=1)).any():
         rows = np.flatnonzero(searching)
@@ -127,11 +136,12 @@ def search_range(vectors: np.ndarray, graph: np.ndarray, threshold: float) -> tu
         keep = np.argsort(-similar, axis=1, kind="stable")[:, :BEAM]
         beam, similar, is_open = (np.take_along_axis(x, keep, axis=1) for x in (beam, similar, is_open))
 
+    step = max(1, 8 * PAIRS // graph.shape[1])
     waiting = list(zip(queries, found))
     while waiting:
         rows, nodes = waiting.pop()
-        for start in range(0, len(rows), PAIRS):
-            who, after, cosines = visit(rows[start : start + PAIRS], nodes[start : start + PAIRS])
+        for start in range(0, len(rows), step):
+            who, after, cosines = visit(rows[start : start + step], nodes[start : start + step])
             close = cosines >= threshold - SLACK
             if close.any():
                 queries.append(who[close]), found.append(after[close])
@@ -219,16 +229,16 @@ def _linked(assigned: DataFrame, threshold: float) -> DataFrame:
         a, b = search_range(vectors, graph, threshold)
         a, b = np.minimum(a, b), np.maximum(a, b)
         a, b = np.divmod(np.unique(a[a < b] * len(nodes) + b[a < b]), len(nodes))
-        real = np.concatenate([np.empty(0, bool), *(
-            np.einsum("nd,nd->n", vectors[a[i : i + PAIRS]], vectors[b[i : i + PAIRS]]) >= threshold for i in range(0, len(a), PAIRS)
-        )])
+        real = cosines_of(vectors, a, b) >= threshold
         a, b = a[real], b[real]
         # Nodes that share several tasks count their link in the first one.
         shards, slices = np.array(group["shards"].to_pylist(), np.int64), group["slice"].to_numpy()
         this, low, high = (group[name][0].as_py() for name in key)
-        common = (shards[a][:, :, None] == shards[b][:, None, :]).any(axis=2)
-        first = np.take_along_axis(shards[a], common.argmax(axis=1)[:, None], axis=1)[:, 0] if len(a) else a
-        counts = (first == this) & ((slices[a] != slices[b]) | (low == high))
+        earlier = np.zeros(len(a), bool)
+        for mine in shards.T:
+            for theirs in shards.T:
+                earlier |= (mine[a] == theirs[b]) & (mine[a] < this)
+        counts = ~earlier & ((slices[a] != slices[b]) | (low == high))
         copies, links = group["copies"].to_numpy(), np.zeros(len(nodes), np.int64)
         np.add.at(links, a[counts], copies[b[counts]])
         np.add.at(links, b[counts], copies[a[counts]])
