@@ -53,7 +53,7 @@ def result_tables(spark: SparkSession, can: DataFrame, fcds: DataFrame) -> dict[
     limits = safety.thresholds_from(scored).checkpoint(eager=True)
     diffs = safety.differences_from(scored, limits)
     return {
-        "speed": history.speed(spark, can),
+        "speed": history.speed_rows(can),
         "lateral_jerk": kin.select(TS, TRIP, "lateral_jerk"),
         "longitudinal_jerk": kin.select(TS, TRIP, "longitudinal_jerk"),
         "acceleration": kin.select(TS, TRIP, "acceleration"),

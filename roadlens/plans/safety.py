@@ -36,7 +36,7 @@ def scored_from(aligned_tl: Timeline) -> DataFrame:
 
 def thresholds_from(scored: DataFrame, p: float = 0.95) -> DataFrame:
     """Exact discrete percentile ``p`` of |acceleration| per road class."""
-    t = discrete_percentile(scored, "road_class", "abs_acceleration", p)
+    t = discrete_percentile(scored, "road_class", "abs_acceleration", p, few_groups=True)
     return t.select("road_class", "samples", F.col("percentile").alias("threshold"))
 
 

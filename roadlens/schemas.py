@@ -1,14 +1,11 @@
 """Fixed record schemas of the two telemetry streams.
 
 Both records start with the sample instant and the trip identifier. The field
-lists below are the wire order of the records; the Avro schema text used by a
-topic decoder is generated from the same lists, so the two can never drift.
+lists below are the wire order of the records, which the topic decoder follows.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import types as T
 
 TRIP = "trip_id"
@@ -76,15 +73,6 @@ _SPARK_TYPES = {
     "opt_double": T.DoubleType(),
 }
 
-_AVRO_TYPES = {
-    "ts": {"type": "long", "logicalType": "timestamp-millis"},
-    "string": "string",
-    "long": "long",
-    "int": "int",
-    "double": "double",
-    "opt_double": ["null", "double"],
-}
-
 RECORDS = {"can": CAN_FIELDS, "fcds": FCDS_FIELDS}
 
 
@@ -92,18 +80,6 @@ def spark_schema(fields: list[tuple[str, str]]) -> T.StructType:
     return T.StructType([T.StructField(n, _SPARK_TYPES[k], True) for n, k in fields])
 
 
-def avro_schema(name: str) -> str:
-    """Avro schema text for a record, as a topic producer registers it."""
-    fields = RECORDS[name]
-    return json.dumps(
-        {
-            "type": "record",
-            "name": name,
-            "fields": [{"name": n, "type": _AVRO_TYPES[k]} for n, k in fields],
-        }
-    )
-
-
 CAN_SCHEMA = spark_schema(CAN_FIELDS)
 FCDS_SCHEMA = spark_schema(FCDS_FIELDS)
 CAN_COLUMNS = [n for n, _ in CAN_FIELDS]

@@ -1,9 +1,11 @@
 """Exactly-once table writes from ``foreachBatch``.
 
 A micro-batch that is retried after a failure gets the same batch id. Each
-batch's rows go to their own ``batch=<id>`` folder, written in overwrite
-mode, so a retried batch replaces its earlier partial or complete output
-instead of adding rows again. A table is read back as all batch folders.
+batch's rows go to their own ``run=<query id>/batch=<id>`` folder, written in
+overwrite mode, so a retried batch replaces its earlier partial or complete
+output instead of adding rows again. The query id lives in the checkpoint: a
+restarted query keeps its folders, and a new checkpoint, which counts batches
+from 0 again, adds to the table. A table is read back as all batch folders.
 """
 
 from __future__ import annotations
@@ -13,8 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+#: Columns that the folders of a batch stand for.
+PLACE = [T.StructField("run", T.StringType(), True), T.StructField("batch", T.LongType(), True)]
+
+
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+    run = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+    df.write.mode("overwrite").parquet(f"{table_path}/run={run}/batch={batch_id}")
 
 
 def read_batches(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
@@ -24,10 +31,10 @@ def read_batches(spark: SparkSession, table_path: str, schema=None) -> DataFrame
     ``schema`` that reads as an empty table."""
     reader = spark.read.option("basePath", table_path)
     if schema is not None:
-        full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType(), True)])
+        full = T.StructType([*schema.fields, *PLACE])
         reader = reader.schema(full)
     try:
-        return reader.parquet(f"{table_path}/batch=*").drop("batch")
+        return reader.parquet(f"{table_path}/run=*/batch=*").drop("run", "batch")
     except AnalysisException:
         if schema is None:
             raise

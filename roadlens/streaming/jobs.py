@@ -35,7 +35,7 @@ def start_finalizer(
     final_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    lateness: str = "36 hours",
+    lateness: str = S.LATENESS,
 ) -> StreamingQuery:
     """First stage: hold rows per trip and hour until final, then store them
     (and the watermark reached) under ``final_path``."""
@@ -60,7 +60,7 @@ def start_trip_tables(
     tables: tuple[str, ...] = TRIP_TABLES,
     limits: DataFrame | None = None,
     trigger: dict | None = None,
-    lateness: str = "36 hours",
+    lateness: str = S.LATENESS,
     final: DataFrame | None = None,
     jdbc_tables: dict | None = None,
 ) -> StreamingQuery:
@@ -77,8 +77,11 @@ def start_trip_tables(
     ``limits`` (road_class, threshold) is a static table computed once from
     history; it is needed for ``differences``.
     """
-    if "differences" in tables and limits is None:
-        raise ValueError("differences needs the thresholds table")
+    if "differences" in tables:
+        if limits is None:
+            raise ValueError("differences needs the thresholds table")
+        # One row per road class, computed here and not again for every batch.
+        limits = limits.sparkSession.createDataFrame(limits.collect(), limits.schema)
     if final is not None:
         events = S.trip_events_from_final(final)
     else:
@@ -112,7 +115,7 @@ def start_trip_tables(
     )
 
 
-def moving_average_stream(can: DataFrame, size: str = "10 seconds", slide: str = "5 seconds", lateness: str = "36 hours") -> DataFrame:
+def moving_average_stream(can: DataFrame, size: str = "10 seconds", slide: str = "5 seconds", lateness: str = S.LATENESS) -> DataFrame:
     """Sliding-window mean km/h per trip; each window is emitted once, after
     the watermark has passed its end. Samples are first reduced to one kept
     row per trip and instant (greatest on the other columns), also a

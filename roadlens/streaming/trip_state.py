@@ -18,9 +18,9 @@ For each finalized row it emits one output row, tagged by ``out_kind``:
 * ``overspeed``: a closed speeding run, emitted when a sample ends it or when
   the trip has been idle for ``trip_idle`` of event time.
 
-A trip's state is kept until it has been idle for ``trip_idle`` (default 7
-days of event time), so a trip that pauses for days still pairs its next
-sample with the last one; only after a longer pause does it start afresh.
+The last sample, the last fix and the braking figures of a trip are kept
+however long it pauses. ``trip_idle`` (default 7 days of event time) only
+decides when an open speeding run counts as closed.
 
 Rows of one trip and instant keep the greatest on the remaining columns, as
 in the batch jobs, so the final output equals the batch result whenever no
@@ -48,6 +48,8 @@ from roadlens.schemas import CAN_COLUMNS, CAN_SCHEMA, FCDS_SCHEMA, ROAD_COLUMNS,
 # Shipped with the task by value, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Watermark delay: rows up to 36 hours late are used, that instant included.
+LATENESS = "36 hours 1 millisecond"
 KIND = "_kind"
 US = "_us"
 CAN_REST = CAN_COLUMNS[2:]
@@ -150,21 +152,14 @@ def make_processor(tolerance_us: int, trip_idle_us: int):
                 st["final_upto"] = wm_us
                 _run(trip, ready, st, rows, tolerance_us)
         st["buffer"] = buf if buf is not None and not buf.empty else None
-        ended = st["buffer"] is None and st["last_us"] is not None and st["last_us"] + trip_idle_us < wm_us
-        if ended:
-            if st["run"] is not None:
-                rows.append(_run_row(trip, st["run"]))
-            state.remove()
-        else:
-            state.update((pickle.dumps(st),))
-            if st["buffer"] is not None:
-                wake = int(st["buffer"][US].min() // 1000)
-            elif st["last_us"] is not None:
-                wake = int((st["last_us"] + trip_idle_us) // 1000)
-            else:
-                wake = None
-            if wake is not None:
-                state.setTimeoutTimestamp(max(wake, state.getCurrentWatermarkMs() + 1))
+        if st["run"] is not None and st["buffer"] is None and st["last_us"] + trip_idle_us < wm_us:
+            rows.append(_run_row(trip, st["run"]))
+            st["run"] = None
+        state.update((pickle.dumps(st),))
+        if st["buffer"] is not None:
+            state.setTimeoutTimestamp(max(int(st["buffer"][US].min() // 1000), state.getCurrentWatermarkMs()))
+        elif st["run"] is not None:
+            state.setTimeoutTimestamp(max(int((st["last_us"] + trip_idle_us) // 1000), state.getCurrentWatermarkMs()))
         if rows:
             yield emit_frame(rows)
 
@@ -254,7 +249,7 @@ def _clean(v):
 def trip_events(
     can: DataFrame,
     fcds: DataFrame | None,
-    lateness: str = "36 hours",
+    lateness: str = LATENESS,
     tolerance_seconds: float = 5.0,
     trip_idle_seconds: float = 7 * 24 * 3600,
 ) -> DataFrame:

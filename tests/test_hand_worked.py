@@ -70,12 +70,9 @@ def by_time(df, col):
     return {round((r.timestamp - T0).total_seconds(), 3): r[col] for r in df.collect()}
 
 
-def test_speed_forms_agree(spark, trip):
+def test_speed(trip):
     can, _ = trip
-    sql = history.speed(spark, can)
-    rows = history.speed_rows(can)
-    assert sorted(sql.collect()) == sorted(rows.collect())
-    assert by_time(sql, "res") == {0: 36.0, 1: 54.0, 2: 72.0, 4: 54.0, 5: 36.0, 6: 36.0, 7: 0.0}
+    assert by_time(history.speed_rows(can), "res") == {0: 36.0, 1: 54.0, 2: 72.0, 4: 54.0, 5: 36.0, 6: 36.0, 7: 0.0}
 
 
 def test_per_sample_changes(trip):

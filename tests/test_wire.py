@@ -101,3 +101,16 @@ def test_late_messages_match_plain_python(spark, data_root):
         seen[trip] = max(seen.get(trip, us), us)
     got = {r.trip_id: [r.messages, r.late_messages, r.max_lateness_ms] for r in topics.late_messages_job(spark, folder).collect()}
     assert got == {k: v for k, v in stats.items()}
+
+
+def test_numbers_too_large_for_their_column_are_malformed():
+    import pytest
+
+    from roadlens.sources.wire import Malformed, decode_record, encode_record
+
+    too_long = b"\xff" * 9 + b"\x7f"  # ten bytes that hold more than 64 bits
+    with pytest.raises(Malformed, match="bad_varint"):
+        decode_record(too_long, [("value", "long")])
+    far = encode_record([2**60], [("at", "long")])  # fits as milliseconds, not as microseconds
+    with pytest.raises(Malformed, match="timestamp_out_of_range"):
+        decode_record(far, [("at", "ts")])
