@@ -29,7 +29,7 @@ from roadlens.llm.tables import bounded_sample, documents, held_out
 
 UNDETERMINED = "und"
 #: Words whose code lengths are remembered; the table is emptied when full.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Words of a passage.
 PASSAGE = 32
 LETTER = re.compile(r"[^\W\d_]")
