@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlens.llm.sentencepiece_codec import encode_texts, load_codec
+from roadlens.llm.sentencepiece_codec import token_counts
 from roadlens.llm.tables import documents, written
 
 #: Sequences numbered together, on average.
@@ -115,5 +115,5 @@ def pack(
 def packing_query(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """The batches of all documents, their lengths counted in the pieces of
     ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR`` unless told otherwise."""
-    codec = load_codec(spark, model_file or f"file://{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
-    return pack(encode_texts(documents(spark, folder), codec, ("n_tokens",)))
+    counted = token_counts(spark, F.col("text"), model_file or f"file://{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    return pack(documents(spark, folder).select("doc_id", counted.alias("n_tokens")))

@@ -25,7 +25,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.tables import documents, text_slices
@@ -229,6 +229,44 @@ class Codec:
         return "".join(texts)[leading:]
 
 
+class TokenCounter:
+    """Number of pieces of a text, where neither ids nor offsets are needed.
+
+    No piece reaches across words, so their numbers add up. The public library
+    encodes the words not seen yet, all of a text at once."""
+
+    def __init__(self, data: bytes):
+        import sentencepiece
+
+        self.plain = not Codec(data).characters.units  # also checks the model
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=data)
+        self.remembered: dict[str, int] = {}
+
+    def count(self, text: str | None) -> int:
+        """Pieces with begin and end; a null text counts as empty."""
+        words = (text or "").split(" ")
+        # Spaces in a row, or signs that stand for them, can share a piece.
+        if not self.plain or "" in words or SPACE in text:
+            return len(self.library.encode(text or "")) + 2
+        if len(self.remembered) >= REMEMBERED:
+            self.remembered.clear()
+        if new := list(set(words).difference(self.remembered)):
+            self.remembered.update(zip(new, map(len, self.library.encode(new, num_threads=1))))
+        return sum(map(self.remembered.__getitem__, words)) + 2
+
+
+def token_counts(spark: SparkSession, text: Column, model_file: str) -> Column:
+    """:meth:`TokenCounter.count` of a text column."""
+    data = spark.read.format("binaryFile").load(model_file).select("content").first()[0]
+    shared = spark.sparkContext.broadcast(TokenCounter(bytes(data)))
+
+    @F.arrow_udf("bigint")
+    def of_batch(texts: pa.Array) -> pa.Array:
+        return pa.array((shared.value.count(text.as_py()) for text in texts), pa.int64())
+
+    return of_batch(text)
+
+
 def load_codec(spark: SparkSession, model_file: str):
     """The model's :class:`Codec` as a broadcast variable. Workers keep it, and
     the words it has seen, from task to task."""

@@ -46,6 +46,14 @@ def test_codec_equals_the_library(rule, trim):
         assert own.decode(ids) == library.decode(ids), ids
 
 
+def test_counts_equal_the_encoding(spark, data_root):
+    codec = sentencepiece_codec.load_codec(spark, f"file://{MODEL}")
+    for docs in (documents(spark), table(spark, f"{data_root}/sf0.001", "documents")):
+        counts = docs.select("doc_id", sentencepiece_codec.token_counts(spark, F.col("text"), f"file://{MODEL}").alias("n"))
+        want = sentencepiece_codec.encode_texts(docs, codec, ("n_tokens",))
+        assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_spans_cover_the_source(spark):
     codec = sentencepiece_codec.load_codec(spark, f"file://{MODEL}")
     for row in sentencepiece_codec.encode_texts(documents(spark), codec).collect():
