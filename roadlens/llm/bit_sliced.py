@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from roadlens.llm.tables import table, written
 
 #: Rows in a block of the index and of the queries, on average.
-INDEX_ROWS, QUERY_ROWS = 16_384, 1_024
+INDEX_ROWS, QUERY_ROWS = 16_384, 2_048
 #: Queries scored at once.
 TOGETHER = 16
 #: Largest component that takes part; with it, scores fit 64 bits.
@@ -59,20 +59,24 @@ class SlicedBlock:
         """Bit-sliced scores, the least significant slice first, each of shape
         (queries, words), and a constant for each query to add to them.
 
-        A negative weight times a value is its size times the value's
-        complement, less a constant, so only positive numbers are added."""
+        Weights are written with the digits 1, 0 and -1, of which few are not
+        0. A value times -1 is the value's complement less a constant, so only
+        positive numbers are added."""
         by_place: dict[int, list[list[int]]] = {}
-        top = (1 << self.digits) - 1
+        constants = queries.sum(axis=1) * self.low
+        top, complements = (1 << self.digits) - 1, self.size * self.digits
         for row, query in enumerate(queries.tolist()):
             for component, weight in enumerate(query):
-                base = component * self.digits + (self.size * self.digits if weight < 0 else 0)
-                weight, shift = abs(weight), 0
+                shift = 0
                 while weight:
                     if weight & 1:
+                        sign = 2 - weight % 4  # leaves a 0 as the next digit
+                        weight -= sign
+                        base = component * self.digits + (complements if sign < 0 else 0)
+                        constants[row] -= top << shift if sign < 0 else 0
                         for digit in range(self.digits):
                             by_place.setdefault(shift + digit, [[] for _ in queries])[row].append(base + digit)
                     weight, shift = weight >> 1, shift + 1
-        constants = queries.sum(axis=1) * self.low - top * np.where(queries < 0, -queries, 0).sum(axis=1)
         slices, carried, place = [], [], 0
         while carried or place <= max(by_place, default=-1):
             chosen = by_place.get(place, [[] for _ in queries])
