@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.geo import grid_cell
-from roadlens.functions.timecols import utc_hour_of_day, utc_hour_start, window_start
+from roadlens.functions.timecols import seconds_between, utc_hour_of_day, utc_hour_start, window_start
 from roadlens.functions.units import MISSING_SPEED, kmh
 from roadlens.operators.asof import aligned_timeline
 from roadlens.operators.percentile import approx_percentiles
@@ -175,10 +175,7 @@ def trip_road_mix(can: DataFrame, fcds: DataFrame) -> DataFrame:
     per = rows.groupBy(TRIP, F.col("functionalRoadClass").alias("road_class")).agg(
         F.count(F.lit(1)).alias("samples")
     )
-    totals = rows.groupBy(TRIP).agg(F.count(F.lit(1)).alias("_total"))
-    return per.join(totals, TRIP).select(
-        TRIP, "road_class", "samples", (F.col("samples") / F.col("_total")).alias("share")
-    )
+    return per.withColumn("share", F.col("samples") / F.sum("samples").over(Window.partitionBy(TRIP)))
 
 
 def road_stats_cube(can: DataFrame, fcds: DataFrame) -> DataFrame:
@@ -232,6 +229,31 @@ def link_congestion(
     )
 
 
+def link_energy_cost(can: DataFrame, fcds: DataFrame, max_gap_seconds: float = 10.0) -> DataFrame:
+    """Fuel and battery energy per kilometre on each link and direction.
+
+    A matched sample with a known speed stands for the time since the trip's
+    previous sample, if that is at most ``max_gap_seconds``. Over that time it
+    covers ``speed x dt`` and uses ``previous current x previous voltage x dt``
+    of battery energy, negative when charging. In electric drive no fuel is
+    burnt. Both costs are null where no distance was covered.
+    """
+    rows = aligned_timeline(can, fcds, prev_cols=["current", "voltage"]).df
+    seconds = seconds_between(F.col(TS), F.col("prev.timestamp"))
+    hours = seconds / F.lit(3600)
+    rows = rows.where(matched() & (F.col("linkid") != "") & speed_known() & (seconds <= F.lit(max_gap_seconds)))
+    return rows.groupBy("linkid", "dir").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.sum(kmh() * hours).alias("km"),
+        F.sum(F.coalesce("fuel_ml", F.lit(0.0))).alias("fuel_ml"),
+        F.sum(F.col("prev.current") * F.col("prev.voltage") * hours).alias("battery_wh"),
+    ).select(
+        "*",
+        F.try_divide("fuel_ml", "km").alias("fuel_ml_per_km"),
+        F.try_divide("battery_wh", "km").alias("battery_wh_per_km"),
+    )
+
+
 def wheel_dashboard_calibration(can: DataFrame, fcds: DataFrame) -> DataFrame:
     """Ratio of wheel-sensor speed to dashboard speed per trip."""
     rows = aligned(can, fcds).where(
@@ -340,6 +362,10 @@ def link_congestion_job(spark, folder):
     return link_congestion(*_both(spark, folder))
 
 
+def link_energy_cost_job(spark, folder):
+    return link_energy_cost(*_both(spark, folder))
+
+
 def wheel_dashboard_calibration_job(spark, folder):
     return wheel_dashboard_calibration(*_both(spark, folder))
 
@@ -476,6 +502,20 @@ SELECT linkid, dir, window_start, samples, avg_speed, speed_limit, avg_speed < 0
 FROM g WHERE samples >= 5 AND speed_limit > 0
 """
 
+LINK_ENERGY_COST_SQL = ALIGNED_CTE + f"""
+, d AS (
+  SELECT *, lag(current) OVER w AS p_current, lag(voltage) OVER w AS p_voltage,
+    (epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w)) / 1000000::DOUBLE AS dt
+  FROM aligned WINDOW w AS (PARTITION BY trip_id ORDER BY "timestamp")
+), g AS (
+  SELECT linkid, dir, count(*) AS samples, sum(dashboard_speed / 100::DOUBLE * dt / 3600) AS km,
+    sum(coalesce(fuel_ml, 0)) AS fuel_ml, sum(p_current * p_voltage * dt / 3600) AS battery_wh
+  FROM d WHERE {_LINK_ROWS} AND dt <= 10 GROUP BY linkid, dir
+)
+SELECT *, CASE WHEN km <> 0 THEN fuel_ml / km END AS fuel_ml_per_km,
+  CASE WHEN km <> 0 THEN battery_wh / km END AS battery_wh_per_km FROM g
+"""
+
 WHEEL_DASHBOARD_CALIBRATION_SQL = ALIGNED_CTE + """
 SELECT trip_id, count(*) AS samples, sum(wheel_speed) / (sum(dashboard_speed) / 100.0::DOUBLE) AS ratio
 FROM aligned WHERE road_timestamp IS NOT NULL AND wheel_speed > 10 AND dashboard_speed > 1000

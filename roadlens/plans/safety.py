@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.timecols import seconds_between
 from roadlens.operators.asof import aligned_timeline
 from roadlens.operators.percentile import approx_percentiles, discrete_percentile
-from roadlens.operators.timeline import Timeline, mark_runs
+from roadlens.operators.timeline import Timeline, mark_runs, scan_many
 from roadlens.plans.kinematics import speed_change_rate
 from roadlens.plans.road import ALIGNED_CTE, matched
 from roadlens.plans.samples import KEPT_CAN_SQL, can_timeline
@@ -127,17 +127,15 @@ def stop_episodes(can: DataFrame) -> DataFrame:
 def stability_interventions(can: DataFrame) -> DataFrame:
     """Episodes of anti-lock, stability-control and traction-control activity;
     each system is followed on its own, so episodes may overlap."""
-    tl = can_timeline(can)
     systems = ["abs", "esp", "trc"]
-    for s in systems:
-        tl = mark_runs(tl, F.col(s) > 0, name=f"_run_{s}")
-    stacked = tl.df.select(
-        TRIP,
-        TS,
-        F.explode(
-            F.array(*[F.struct(F.lit(s).alias("system"), F.col(f"_run_{s}").alias("run_id")) for s in systems])
-        ).alias("e"),
-    ).where(F.col("e.run_id").isNotNull())
+    # Active rows between two idle ones share the count of idle rows before
+    # them. One scan counts for all three systems.
+    active = {s: F.coalesce(F.col(s) > 0, F.lit(False)) for s in systems}
+    tl = scan_many(can_timeline(can), {f"_idle_{s}": (~active[s]).cast("long") for s in systems}, how="sum")
+    runs = [
+        F.when(active[s], F.struct(F.lit(s).alias("system"), F.col(f"_idle_{s}").alias("run_id"))) for s in systems
+    ]
+    stacked = tl.df.select(TRIP, TS, F.explode(F.array_compact(F.array(*runs))).alias("e"))
     return (
         stacked.groupBy(TRIP, F.col("e.system").alias("system"), F.col("e.run_id"))
         .agg(F.min(TS).alias("start_time"), F.max(TS).alias("end_time"), F.count(F.lit(1)).alias("samples"))

@@ -220,27 +220,59 @@ def link_travel_time(fcds: DataFrame) -> DataFrame:
     )
 
 
-def distinct_trips_per_link_approx(fcds: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct trips per link (HyperLogLog++, relative standard
-    deviation ``rsd``; mergeable, so it is combined map-side)."""
+def road_links(fcds: DataFrame) -> DataFrame:
+    """Reference table of the road links seen: one row per link and direction
+    with its most frequent attributes (the greatest value on a tie) and its
+    mean map-matched position.
+
+    A speed limit of 0 means unknown and has no say. ``known_limits`` above 1
+    shows conflicting map data.
+    """
+
+    def most_frequent(value: F.Column) -> F.Column:
+        # ``mode`` settles ties by the lowest value, here the lowest negative.
+        return -F.mode(-value, deterministic=True)
+
+    limit = F.when(F.col("speedLimit") > 0, F.col("speedLimit"))
+    return _kept_fcds(fcds).where(F.col("linkid") != "").groupBy("linkid", "dir").agg(
+        F.count(F.lit(1)).alias("fixes"),
+        F.count_distinct(TRIP).alias("trips"),
+        most_frequent(limit).alias("speed_limit"),
+        most_frequent(F.col("functionalRoadClass")).alias("road_class"),
+        most_frequent(F.col("formOfWay")).alias("form_of_way"),
+        most_frequent(F.col("builtupArea")).alias("builtup_area"),
+        # A link has a handful of limits; a second distinct count would double every row.
+        F.size(F.collect_set(limit)).cast("long").alias("known_limits"),
+        F.avg("mmLat").alias("latitude"),
+        F.avg("mmLon").alias("longitude"),
+    )
+
+
+def distinct_trips_per_link_approx(fcds: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Approximate distinct trips per link. The sketches are combined map-side
+    and stay as small as the trips they have seen; at ``2 ** log2_size`` cells
+    the relative standard deviation is under 1 %."""
     return (
         fcds.where(F.col("linkid") != "")
         .groupBy("linkid")
-        .agg(F.approx_count_distinct(TRIP, rsd).alias("trips_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(TRIP, log2_size)).alias("trips_est"))
     )
 
 
 def hourly_fleet_activity(can: DataFrame) -> DataFrame:
     """Fleet activity per UTC hour: samples, active and moving trips, mean km/h."""
-    ok = _speed_ok()
-    moving = ok & (F.col("dashboard_speed") > 0)
-    return _kept_can(can).groupBy(utc_hour_start(TS).alias("hour")).agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.count_distinct(TRIP).alias("trips"),
-        F.count_distinct(F.when(moving, F.col(TRIP))).alias("moving_trips"),
-        (F.sum(F.when(ok, F.col("dashboard_speed"))) / (F.lit(100) * F.count(F.when(ok, F.lit(1))))).alias(
-            "avg_speed"
-        ),
+    speed = F.when(_speed_ok(), F.col("dashboard_speed"))
+    by_trip = _kept_can(can).groupBy(utc_hour_start(TS).alias("hour"), TRIP).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(speed).alias("_n_speed"),
+        F.sum(speed).alias("_sum"),
+        F.max(speed).alias("_top"),
+    )
+    return by_trip.groupBy("hour").agg(
+        F.sum("_n").alias("samples"),
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("_top") > 0).alias("moving_trips"),
+        F.try_divide(F.sum("_sum"), F.lit(100) * F.sum("_n_speed")).alias("avg_speed"),
     )
 
 
@@ -316,6 +348,10 @@ def link_travel_time_job(spark, folder):
     return link_travel_time(fcds_samples(spark, folder))
 
 
+def road_links_job(spark, folder):
+    return road_links(fcds_samples(spark, folder))
+
+
 def distinct_trips_per_link_approx_job(spark, folder):
     return distinct_trips_per_link_approx(fcds_samples(spark, folder))
 
@@ -466,6 +502,37 @@ SELECT linkid, dir, count(*) AS traversals, avg(s) AS avg_seconds, max(s) AS max
 FROM t GROUP BY linkid, dir
 """
 
+# The most frequent value of an attribute per link; on a tie the greatest.
+_MOST_FREQUENT = """
+{name} AS (
+  SELECT linkid, dir, arg_max(v, (n, v)) AS v
+  FROM (SELECT linkid, dir, {col} AS v, count(*) AS n FROM m WHERE {cond} GROUP BY 1, 2, 3) GROUP BY 1, 2
+)"""
+
+ROAD_LINKS_SQL = _KF + ", m AS (SELECT * FROM kf WHERE linkid <> '')," + ",".join(
+    _MOST_FREQUENT.format(name=name, col=col, cond=cond)
+    for name, col, cond in [
+        ("sl", '"speedLimit"', '"speedLimit" > 0'),
+        ("rc", '"functionalRoadClass"', '"functionalRoadClass" IS NOT NULL'),
+        ("fw", '"formOfWay"', '"formOfWay" IS NOT NULL'),
+        ("ba", '"builtupArea"', '"builtupArea" IS NOT NULL'),
+    ]
+) + """,
+g AS (
+  SELECT linkid, dir, count(*) AS fixes, count(DISTINCT trip_id) AS trips,
+    count(DISTINCT "speedLimit") FILTER (WHERE "speedLimit" > 0) AS known_limits,
+    avg("mmLat") AS latitude, avg("mmLon") AS longitude
+  FROM m GROUP BY 1, 2
+)
+SELECT g.linkid, g.dir, fixes, trips, sl.v AS speed_limit, rc.v AS road_class, fw.v AS form_of_way,
+  ba.v AS builtup_area, known_limits, latitude, longitude
+FROM g
+LEFT JOIN sl ON g.linkid = sl.linkid AND g.dir IS NOT DISTINCT FROM sl.dir
+LEFT JOIN rc ON g.linkid = rc.linkid AND g.dir IS NOT DISTINCT FROM rc.dir
+LEFT JOIN fw ON g.linkid = fw.linkid AND g.dir IS NOT DISTINCT FROM fw.dir
+LEFT JOIN ba ON g.linkid = ba.linkid AND g.dir IS NOT DISTINCT FROM ba.dir
+"""
+
 HOURLY_FLEET_ACTIVITY_SQL = _KC + """
 SELECT to_timestamp(epoch_us("timestamp") // 3600000000 * 3600) AS hour, count(*) AS samples,
   count(DISTINCT trip_id) AS trips,
