@@ -1,9 +1,9 @@
 """Recompute every result table from stored history and replace its rows.
 
-The fifteen tables share their expensive inputs: the kept can samples (and
-their previous sample), and the as-of alignment of samples to road fixes.
-Each is computed once and written to the checkpoint folder (which keeps its
-partitioning), then every table is a cheap projection or aggregation of it.
+The fifteen tables share their expensive inputs: the kept can samples with
+their changes since the previous sample, and the as-of alignment of samples to
+road fixes. Each is computed once and stored with just the columns that the
+tables need; every table is then a cheap projection or aggregation of it.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from roadlens.operators.timeline import BUCKET
 from roadlens.plans import history, kinematics, road, safety
 from roadlens.plans.samples import can_timeline
 from roadlens.schemas import TRIP, TS
-from roadlens.session import run_dir
-from roadlens.sinks.tables import ParquetTable
+from roadlens.session import run_dir, stored
+from roadlens.sinks.tables import VersionedTable
 from roadlens.sources.history import can_samples, fcds_samples
 
 RESULT_TABLES = [
@@ -45,12 +45,13 @@ RESULT_TABLES = [
 def result_tables(spark: SparkSession, can: DataFrame, fcds: DataFrame) -> dict[str, DataFrame]:
     """The fifteen result tables as DataFrames over shared, materialized inputs."""
     kept = can_timeline(can)
-    kept = kept.with_df(kept.df.checkpoint(eager=True))
-    kin = kinematics.kinematics_from(kept).checkpoint(eager=True)
+    kept = kept.with_df(stored(kept.df.select(TRIP, TS, BUCKET, "brake", *kinematics.KINEMATIC_INPUTS), "kept"))
+    kin = stored(kinematics.kinematics_from(kept), "kinematics")
     tl = aligned_timeline(can, fcds, prev_cols=["dashboard_speed"])
-    tl = tl.with_df(tl.df.checkpoint(eager=True))
-    scored = safety.scored_from(tl).checkpoint(eager=True)
-    limits = safety.thresholds_from(scored).checkpoint(eager=True)
+    road_cols = ["road_timestamp", "functionalRoadClass", "speedLimit"]
+    tl = tl.with_df(stored(tl.df.select(TRIP, TS, BUCKET, "dashboard_speed", "prev", *road_cols), "aligned"))
+    scored = stored(safety.scored_from(tl), "scored")
+    limits = stored(safety.thresholds_from(scored), "thresholds")
     diffs = safety.differences_from(scored, limits)
     return {
         "speed": history.speed_rows(can),
@@ -96,8 +97,8 @@ def refresh_results(
     return spark.createDataFrame(counts, schema)
 
 
-def parquet_targets(base: str) -> dict[str, ParquetTable]:
-    return {name: ParquetTable(f"{base}/{name}") for name in RESULT_TABLES}
+def parquet_targets(base: str) -> dict[str, VersionedTable]:
+    return {name: VersionedTable(f"{base}/{name}") for name in RESULT_TABLES}
 
 
 def results_refresh_job(spark: SparkSession, folder: str) -> DataFrame:

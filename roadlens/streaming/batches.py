@@ -14,14 +14,23 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-
 #: Columns that the folders of a batch stand for.
 PLACE = [T.StructField("run", T.StringType(), True), T.StructField("batch", T.LongType(), True)]
 
 
+def _run(df: DataFrame) -> str:
+    """The id of the streaming query that is running, ``none`` outside one."""
+    return df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
-    run = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
-    df.write.mode("overwrite").parquet(f"{table_path}/run={run}/batch={batch_id}")
+    df.write.mode("overwrite").parquet(f"{table_path}/run={_run(df)}/batch={batch_id}")
+
+
+def insert_batch(df: DataFrame, table, batch_id: int) -> None:
+    """Insert a micro-batch into a :class:`roadlens.sinks.tables.JdbcTable`; a
+    retried batch adds only the rows that are not there yet."""
+    table.append_once(df, f"{_run(df)}/{batch_id}")
 
 
 def read_batches(spark: SparkSession, table_path: str, schema=None) -> DataFrame:

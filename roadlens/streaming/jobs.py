@@ -9,22 +9,28 @@ folders; the stream positions and operator state live in the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadlens.functions.units import kmh
 from roadlens.schemas import CAN_COLUMNS, TRIP, TS
 from roadlens.streaming import finalize as F_
 from roadlens.streaming import trip_state as S
-from roadlens.streaming.batches import write_batch
+from roadlens.streaming.batches import insert_batch, read_batches, write_batch
 
+#: The result tables that follow each trip in order. ``align_road`` and
+#: ``kinematics`` (all five changes in one table) can be chosen as well.
 TRIP_TABLES = (
-    "align_road",
-    "kinematics",
-    "overspeeding",
-    "braking_updates",
+    "lateral_jerk",
+    "longitudinal_jerk",
+    "acceleration",
+    "eco_zone_variation",
+    "steering_angle_variation",
+    "average_braking_time",
     "road_curvature",
     "delta_speed_limit",
+    "overspeeding",
     "differences",
 )
 
@@ -67,8 +73,7 @@ def start_trip_tables(
     """Write the chosen tables under ``base_path/<table>``.
 
     ``jdbc_tables`` (table name -> :class:`roadlens.sinks.tables.JdbcTable`)
-    also appends each batch's rows to the result database; the Parquet
-    tables are exactly once, the database inserts at least once on retry.
+    also inserts each batch's rows into the result database, once each.
 
     With ``final`` (the first stage's table read by
     :func:`roadlens.streaming.finalize.read_final`), the per-trip processor
@@ -89,8 +94,13 @@ def start_trip_tables(
     views = {
         "align_road": S.aligned_samples,
         "kinematics": S.kinematic_rows,
+        "lateral_jerk": _change("lateral_jerk"),
+        "longitudinal_jerk": _change("longitudinal_jerk"),
+        "acceleration": _change("acceleration"),
+        "eco_zone_variation": _change("eco_variation", "variation"),
+        "steering_angle_variation": _change("steering_variation", "variation"),
         "overspeeding": S.overspeed_rows,
-        "braking_updates": S.braking_updates,
+        "average_braking_time": S.braking_updates,
         "road_curvature": S.curvature_rows,
         "delta_speed_limit": S.delta_rows,
         "differences": lambda b: S.difference_rows(b, limits),
@@ -103,7 +113,7 @@ def start_trip_tables(
                 rows = views[name](batch)
                 write_batch(rows, f"{base_path}/{name}", batch_id)
                 if jdbc_tables and name in jdbc_tables:
-                    jdbc_tables[name].append(rows)
+                    insert_batch(rows, jdbc_tables[name], batch_id)
         finally:
             batch.unpersist()
 
@@ -115,6 +125,32 @@ def start_trip_tables(
     )
 
 
+def _change(measure: str, column: str | None = None):
+    """One change since the previous sample, as a table of its own."""
+    return lambda events: S.kinematic_rows(events).select(TS, TRIP, F.col(measure).alias(column or measure))
+
+
+def read_result(spark: SparkSession, base_path: str, name: str) -> DataFrame:
+    """The rows of a streamed result table. ``average_braking_time`` is stored
+    as updates; its rows are the latest of each trip."""
+    rows = read_batches(spark, f"{base_path}/{name}")
+    return S.latest_braking(rows) if name == "average_braking_time" else rows
+
+
+def start_speed_table(samples: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """The speed table from a stream of decoded samples, one row for each."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select(TS, TRIP, kmh().alias("speed")), table_path, batch_id)
+
+    return (
+        samples.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "10 seconds"}))
+        .start()
+    )
+
+
 def moving_average_stream(can: DataFrame, size: str = "10 seconds", slide: str = "5 seconds", lateness: str = S.LATENESS) -> DataFrame:
     """Sliding-window mean km/h per trip; each window is emitted once, after
     the watermark has passed its end. Samples are first reduced to one kept
