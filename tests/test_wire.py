@@ -3,14 +3,17 @@ round trip over the stored topic tables, and late messages against a
 plain-Python computation."""
 
 import math
+import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from roadlens.plans import topics
 from roadlens.schemas import RECORDS
 from roadlens.sources.history import read_table
-from roadlens.sources.wire import Malformed, decode_record, decode_wire, encode_record
+from roadlens.sources.wire import decode_values, decode_wire, encode_record
+from tests.plain_decoder import Malformed, decode_record
 
 # Made-up record for the test: trip "t1", steering -20, gx 1.5, speed 12345,
 # fuel_ml 0.5, current -1, voltage 200, other fields 0 or null.
@@ -103,14 +106,42 @@ def test_late_messages_match_plain_python(spark, data_root):
     assert got == {k: v for k, v in stats.items()}
 
 
-def test_numbers_too_large_for_their_column_are_malformed():
-    import pytest
+def _both_ways(values, fields):
+    """Fields and defects by the library and by the plain decoder."""
+    columns, errors = decode_values(pa.array(values, pa.binary()), fields)
+    columns = [c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in columns]
+    got = list(zip(errors.to_pylist(), *[c.to_pylist() for c in columns]))
+    want = []
+    for value in values:
+        try:
+            want.append((None, *decode_record(value, fields)) if value is not None else ("null_value", *[None] * len(fields)))
+        except Malformed as defect:
+            want.append((str(defect), *[None] * len(fields)))
+    return got, want
+
+
+@pytest.mark.parametrize("record,text", [("can", CAN_HEX), ("fcds", FCDS_HEX)])
+def test_damaged_records_give_the_same_defects_as_one_by_one(record, text):
+    # Made-up damage: bytes changed, removed or added at random places.
+    rng, raw = random.Random(11), bytes.fromhex(text.replace(" ", ""))
+    values = [raw, None, b"", raw[:-1], raw + b"\0"]
+    for _ in range(4000):
+        value = bytearray(raw)
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(value))
+            value[at : at + rng.randint(0, 2)] = rng.choices([0, 1, 2, 3, 0x7F, 0x80, 0xC3, 0xFF], k=rng.randint(0, 12))
+        values.append(bytes(value))
+    got, want = _both_ways(values, RECORDS[record])
+    assert [repr(r) for r in got] == [repr(r) for r in want]
+    assert {"truncated", "trailing_bytes", "bad_varint", "bad_utf8", None} <= {r[0] for r in got}
+    assert _both_ways([], RECORDS[record]) == ([], [])
+    assert _both_ways([None], RECORDS[record])[0][0][0] == "null_value"
 
-    from roadlens.sources.wire import Malformed, decode_record, encode_record
 
+def test_numbers_too_large_for_their_column_are_malformed():
     too_long = b"\xff" * 9 + b"\x7f"  # ten bytes that hold more than 64 bits
-    with pytest.raises(Malformed, match="bad_varint"):
-        decode_record(too_long, [("value", "long")])
     far = encode_record([2**60], [("at", "long")])  # fits as milliseconds, not as microseconds
-    with pytest.raises(Malformed, match="timestamp_out_of_range"):
-        decode_record(far, [("at", "ts")])
+    edge = [encode_record([n], [("at", "long")]) for n in (2**63 - 1, -(2**63), (2**63 - 1) // 1000, 2**31)]
+    for kind in ("long", "ts", "int"):
+        got, want = _both_ways([too_long, far, *edge], [("value", kind)])
+        assert got == want and got[0][0] == "bad_varint"
