@@ -1,20 +1,17 @@
-"""Near-duplicate embeddings through a robust-pruned flat graph.
-
-Vectors link when their cosine reaches a threshold. Comparing all pairs would
-take time with the square of the table, so a graph is searched instead:
-
-1. Equal vectors become one node. Nodes are dealt to shards, the nearest few of
-   a set of centres, so that neighbours share a shard although shards differ.
-2. Each shard links its nodes to close ones and prunes them robustly: a
-   neighbour goes when another kept one is clearly closer to it. What stays
-   leads in all directions. A node's lists from all its shards are united.
-3. Every node searches its shards greedily over the united lists, from the
-   shard's medoid and its own place. Around what it finds in range, the search
-   expands until nothing more in range turns up. Links are verified in double
+"""Near-duplicate embeddings, found by comparing every pair that can link.
+
+Vectors link when their cosine reaches a threshold. No such pair is missed:
+
+1. Equal vectors become one node. A node's shard is the nearest of a set of
+   centres.
+2. A node can link into another shard only if some vector within the threshold
+   is closer to that shard's centre than to the node's own. The angles tell when
+   there is none, and only such shards are left out.
+3. The nodes of every two shards that are left are compared directly, in double
    precision.
-4. The links of some nodes are counted by comparing them with every vector.
-   If the search found too few of these, it is repeated with more shards for
-   each node.
+
+On clustered vectors most shards are left out. On vectors without clusters few
+are, and the time grows with the square of the table.
 
 A shard over the size limit is dealt into slices, and every two slices are a
 task of their own, so a crowd of similar vectors never has to fit in one task.
@@ -32,30 +29,17 @@ from roadlens.llm.tables import table, written
 from roadlens.operators.components import connected_components
 
 #: Nodes in a shard, on average and at most before it is dealt into slices.
-SHARD, LARGEST_SHARD = 1_500, 6_000
-#: Centres at most, and the vectors from which they are found.
-MOST_CENTRES, CENTRE_SAMPLE = 4_096, 20_000
-#: Neighbours considered and kept when pruning, and the slack in doing so.
-CONSIDERED, KEPT, ALPHA = 48, 16, 1.2
-#: Width of the greedy search, and how far outside the range it expands.
-BEAM, SLACK = 8, 0.05
-#: Node pairs whose vectors are gathered at once.
-PAIRS = 1 << 15
+SHARD, LARGEST_SHARD = 4_000, 6_000
+#: Centres at least and at most, and the vectors from which they are found.
+LEAST_CENTRES, MOST_CENTRES, CENTRE_SAMPLE = 12, 4_096, 20_000
+#: Node pairs compared at once.
+PAIRS = 1 << 20
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def cosines_of(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Cosines of the unit vectors at positions ``a`` and ``b``, pair by pair."""
-    found = np.empty(len(a))
-    for start in range(0, len(a), PAIRS):
-        part = slice(start, start + PAIRS)
-        found[part] = np.einsum("nd,nd->n", vectors[a[part]], vectors[b[part]])
-    return found
-
-
 def centres(sample: np.ndarray, count: int, rounds: int = 4) -> np.ndarray:
     """``count`` unit vectors spread over the sample by k-means."""
     chosen = sample[np.linspace(0, len(sample) - 1, count).astype(int)]
@@ -68,85 +52,42 @@ def centres(sample: np.ndarray, count: int, rounds: int = 4) -> np.ndarray:
     return chosen
 
 
-def pruned_graph(vectors: np.ndarray) -> np.ndarray:
-    """Neighbours of every unit vector, ``KEPT`` columns, -1 where there are
-    fewer: the closest first, each dropping those clearly closer to it."""
-    n = len(vectors)
-    considered = min(CONSIDERED, n - 1)
-    graph = np.full((n, KEPT), -1, np.int32)
-    if considered < 1:
-        return graph
-    for start in range(0, n, 512):
-        rows = np.arange(start, min(n, start + 512))
-        near = vectors[rows] @ vectors.T
-        near[np.arange(len(rows)), rows] = -2
-        near_ids = np.argpartition(-near, considered - 1, axis=1)[:, :considered]
-        similar = np.take_along_axis(near, near_ids, axis=1)
-        order = np.argsort(-similar, axis=1, kind="stable")
-        near_ids, similar = np.take_along_axis(near_ids, order, axis=1), np.take_along_axis(similar, order, axis=1)
-        others, left = vectors[near_ids], np.ones(near_ids.shape, bool)
-        for column in range(KEPT):
-            first, some = left.argmax(axis=1), left.any(axis=1)
-            graph[rows, column] = np.where(some, near_ids[np.arange(len(rows)), first], -1)
-            between = np.einsum("nkd,nd->nk", others, others[np.arange(len(rows)), first])
-            left &= ALPHA * (1 - between) > 1 - similar
-            left[np.arange(len(rows)), first] = False
-    return graph
-
-
-def search_range(vectors: np.ndarray, graph: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, found) of nodes whose cosine reaches ``threshold``, found
-    by searching the graph for every node."""
-    n, everyone = len(vectors), np.arange(len(vectors))
-    visited = np.zeros((n, n), bool)
-    medoid = int((vectors @ vectors.mean(axis=0)).argmax())
-    beam = np.stack((everyone, np.full(n, medoid)), axis=1)
-    similar = np.stack((np.ones(n), vectors @ vectors[medoid]), axis=1)
-    is_open = np.ones(beam.shape, bool)
-    visited[everyone, everyone] = visited[everyone, medoid] = True
-    queries, found = [everyone], [everyone]
-    in_range = similar[:, 1] >= threshold - SLACK
-    queries.append(everyone[in_range]), found.append(np.full(in_range.sum(), medoid))
-
-    def visit(rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """New pairs of queries and the nodes' neighbours, and their cosines."""
-        after = graph[nodes]
-        who = np.repeat(rows, after.shape[1])
-        after = after.ravel()
-        new = (after >= 0) & ~visited[who, after]
-        who, after = np.divmod(np.unique(who[new].astype(np.int64) * n + after[new]), n)
-        visited[who, after] = True
-        return who, after, cosines_of(vectors, who, after)
-
-    while (searching := is_open.any(axis=1)).any():
-        rows = np.flatnonzero(searching)
-        best = np.where(is_open[rows], similar[rows], -2).argmax(axis=1)
-        is_open[rows, best] = False
-        who, nodes, cosines = visit(rows, beam[rows, best])
-        close = cosines >= threshold - SLACK
-        queries.append(who[close]), found.append(nodes[close])
-        # Each query's new nodes side by side, to merge them with its beam.
-        place = np.arange(len(who)) - np.searchsorted(who, who)
-        width = int(place.max(initial=-1)) + 1
-        new_nodes, new_similar = np.zeros((n, width), np.int64), np.full((n, width), -2.0)
-        new_nodes[who, place], new_similar[who, place] = nodes, cosines
-        beam = np.concatenate((beam, new_nodes), axis=1)
-        similar = np.concatenate((similar, new_similar), axis=1)
-        is_open = np.concatenate((is_open, new_similar > -2), axis=1)
-        keep = np.argsort(-similar, axis=1, kind="stable")[:, :BEAM]
-        beam, similar, is_open = (np.take_along_axis(x, keep, axis=1) for x in (beam, similar, is_open))
-
-    step = max(1, 8 * PAIRS // graph.shape[1])
-    waiting = list(zip(queries, found))
-    while waiting:
-        rows, nodes = waiting.pop()
-        for start in range(0, len(rows), step):
-            who, after, cosines = visit(rows[start : start + step], nodes[start : start + step])
-            close = cosines >= threshold - SLACK
-            if close.any():
-                queries.append(who[close]), found.append(after[close])
-                waiting.append((who[close], after[close]))
-    return np.concatenate(queries), np.concatenate(found)
+def reachable(vectors: np.ndarray, middle: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centre of every unit vector, and for each centre whether a
+    vector within the threshold can have that one as its nearest."""
+    close = vectors @ middle.T
+    home = close.argmax(axis=1)
+    if threshold <= 0:
+        return home, np.ones(close.shape, bool)
+    # Vectors nearest to centre c lie on its side of the plane between c and
+    # the home centre; the sine is how far a vector in range can be from here.
+    squares = (middle**2).sum(axis=1)
+    apart = np.sqrt(np.maximum(0, squares[:, None] + squares - 2 * middle @ middle.T))
+    behind = close[np.arange(len(close)), home][:, None] - close
+    return home, behind <= np.sqrt(max(0.0, 1 - threshold**2)) * apart[home] + 1e-6
+
+
+def links_between(
+    vectors: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For every unit vector the copies that it links with, and the smallest
+    position that it reaches, over links between positions ``left`` and
+    ``right``. The two are equal or have nothing in common."""
+    links, root = np.zeros(len(vectors), np.int64), np.arange(len(vectors))
+    within = np.array_equal(left, right)
+    others, step = vectors[right].T, max(1, PAIRS // max(1, len(right)))
+    for start in range(0, len(left), step):
+        part = left[start : start + step]
+        a, b = np.nonzero(vectors[part] @ others >= threshold)
+        a, b = part[a], right[b]
+        a, b = a[a != b], b[a != b]
+        np.add.at(links, a, copies[b])
+        if not within:
+            np.add.at(links, b, copies[a])
+        a, b = root[a], root[b]
+        if (new := a != b).any():
+            root = forest(len(root), a[new], b[new])[root]
+    return links, root
 
 
 def forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -169,113 +110,54 @@ def _rows(column: pa.ChunkedArray) -> np.ndarray:
     return np.array(column.to_pylist(), np.float64)
 
 
-def _assigned(nodes: DataFrame, middle: np.ndarray, shards: int) -> DataFrame:
-    """Nodes with ``shards``, the numbers of their nearest centres."""
+def _assigned(nodes: DataFrame, middle: np.ndarray, threshold: float) -> DataFrame:
+    """Nodes with ``place``: the number of their shard, and of all shards in
+    which they can have links."""
     shared = nodes.sparkSession.sparkContext.broadcast(middle)  # MOST_CENTRES rows at most
 
-    @F.arrow_udf("array<int>")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        close = unit(np.array(vectors.to_pylist(), np.float64)) @ shared.value.T
-        count = min(shards, close.shape[1])
-        return pa.array(np.sort(np.argpartition(-close, count - 1, axis=1)[:, :count], axis=1).astype(np.int32).tolist(), pa.list_(pa.int32()))
+    @F.arrow_udf("shard int, others array<int>")
+    def place(vectors: pa.Array) -> pa.Array:
+        home, others = reachable(unit(_rows(vectors)), shared.value, threshold)
+        ends = np.concatenate(([0], np.cumsum(others.sum(axis=1)))).astype(np.int32)
+        lists = pa.ListArray.from_arrays(ends, np.nonzero(others)[1].astype(np.int32))
+        return pa.StructArray.from_arrays([pa.array(home.astype(np.int32)), lists], ["shard", "others"])
 
-    return nodes.withColumn("shards", nearest("vector"))
+    return nodes.withColumn("place", place("vector"))
 
 
 def _tasks(assigned: DataFrame) -> DataFrame:
-    """Each node once for every task that it belongs to: (shard, a, b), two
-    slices of a shard. Shards up to the limit have one slice."""
-    members = assigned.select("*", F.explode("shards").alias("shard"))
+    """Each node once for every task that it belongs to: (a, b), two slices of
+    shards. ``side`` tells which one the node is in, 0 if they are the same.
+    Shards up to the limit have one slice."""
+    members = assigned.select("node", "vector", "copies", "place.*")
     sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / LARGEST_SHARD).cast("int").alias("slices"))
+    sizes = written(sizes, "embedding_shards")
     dealt = members.join(F.broadcast(sizes), "shard").withColumn("slice", F.pmod(F.hash("node"), F.col("slices")))
-    others = F.sequence(F.lit(0), F.col("slices") - 1)
-    return dealt.withColumn("other", F.explode(others)).withColumns(
-        {"a": F.least("slice", "other"), "b": F.greatest("slice", "other")}
-    ).drop("slices", "other")
+    met = dealt.drop("slices").withColumn("other", F.explode("others")).join(
+        F.broadcast(sizes.withColumnRenamed("shard", "other")), "other"
+    ).withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    own = F.struct("shard", "slice")
+    met_slice = F.struct(F.col("other").alias("shard"), F.col("other_slice").alias("slice"))
+    return met.select(
+        "node", "vector", "copies", F.when(own == met_slice, 0).when(own < met_slice, 1).otherwise(2).alias("side"),
+        F.least(own, met_slice).alias("a"), F.greatest(own, met_slice).alias("b"),
+    )
 
 
 def _linked(assigned: DataFrame, threshold: float) -> DataFrame:
-    """``node, n_links, root`` for each task: links to other nodes, weighted by
-    their copies and counted in one task only, and the node's smallest partner
-    in the task's spanning forest."""
-    tasks = written(_tasks(assigned), "embedding_tasks")
-    key = ["shard", "a", "b"]
-
-    def build(group: pa.Table) -> pa.Table:
-        nodes = group["node"].to_numpy()
-        graph = pruned_graph(unit(_rows(group["vector"])))
-        source, column = np.nonzero(graph >= 0)
-        a, b = nodes[source], nodes[graph[source, column]]
-        # Both ways, so that every node can be reached.
-        return pa.table({"node": np.concatenate((a, b)), "neighbour": np.concatenate((b, a))})
-
-    lists = (
-        tasks.groupBy(*key).applyInArrow(build, "node bigint, neighbour bigint")
-        .groupBy("node").agg(F.collect_set("neighbour").alias("neighbours"))
-    )
-
-    def search(group: pa.Table) -> pa.Table:
-        nodes, vectors = group["node"].to_numpy(), unit(_rows(group["vector"]))
-        order = np.argsort(nodes)
-        position = lambda ids: order[np.minimum(np.searchsorted(nodes, ids, sorter=order), len(nodes) - 1)]
-        near = group["neighbours"].combine_chunks().fill_null([])
-        source = np.repeat(np.arange(len(nodes)), near.value_lengths().to_numpy())
-        ids = near.flatten().to_numpy()
-        here = nodes[position(ids)] == ids
-        source, target = source[here], position(ids[here])
-        place = np.arange(len(source)) - np.searchsorted(source, source)
-        graph = np.full((len(nodes), int(place.max(initial=0)) + 1), -1, np.int64)
-        graph[source, place] = target
-        a, b = search_range(vectors, graph, threshold)
-        a, b = np.minimum(a, b), np.maximum(a, b)
-        a, b = np.divmod(np.unique(a[a < b] * len(nodes) + b[a < b]), len(nodes))
-        real = cosines_of(vectors, a, b) >= threshold
-        a, b = a[real], b[real]
-        # Nodes that share several tasks count their link in the first one.
-        shards, slices = np.array(group["shards"].to_pylist(), np.int64), group["slice"].to_numpy()
-        this, low, high = (group[name][0].as_py() for name in key)
-        earlier = np.zeros(len(a), bool)
-        for mine in shards.T:
-            for theirs in shards.T:
-                earlier |= (mine[a] == theirs[b]) & (mine[a] < this)
-        counts = ~earlier & ((slices[a] != slices[b]) | (low == high))
-        copies, links = group["copies"].to_numpy(), np.zeros(len(nodes), np.int64)
-        np.add.at(links, a[counts], copies[b[counts]])
-        np.add.at(links, b[counts], copies[a[counts]])
-        rank = np.argsort(order)  # so that the smallest position is the smallest node
-        roots = forest(len(nodes), rank[a], rank[b])[rank]
-        return pa.table({"node": nodes, "n_links": links, "root": nodes[order][roots]})
-
-    return (
-        tasks.join(lists, "node", "left").groupBy(*key)
-        .applyInArrow(search, "node bigint, n_links bigint, root bigint")
-    )
+    """``node, n_links, root`` for each task and node with links in it: links to
+    other nodes, weighted by their copies, and the smallest node reached. Two
+    nodes meet in one task only."""
 
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by("node")  # so that the smallest position is the smallest node
+        nodes, side = group["node"].to_numpy(), group["side"].to_numpy()
+        left, right = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
+        links, root = links_between(unit(_rows(group["vector"])), group["copies"].to_numpy(), left, right, threshold)
+        some = links > 0
+        return pa.table({"node": nodes[some], "n_links": links[some], "root": nodes[root[some]]})
 
-def _audit(nodes: DataFrame, found: DataFrame, threshold: float, audited: int) -> float:
-    """The share of links found, over ``audited`` nodes compared with all.
-    Nodes found to have links come first, since others tell little."""
-    spread = F.xxhash64(F.lit("audit"), "node")
-    asked = nodes.join(found, "node").orderBy(F.col("n_links") == 0, spread).limit(audited // 2).unionByName(
-        nodes.join(found, "node").orderBy(spread).limit(audited // 2)
-    ).select("node", "vector", "n_links").toArrow()
-    if not asked.num_rows:
-        return 1.0
-    shared = nodes.sparkSession.sparkContext.broadcast((asked["node"].to_numpy(), unit(_rows(asked["vector"]))))
-
-    def compare(batches):
-        total = np.zeros(len(shared.value[0]), np.int64)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 4096):
-                part = batch.slice(start, 4096)
-                close = shared.value[1] @ unit(np.array(part.column("vector").to_pylist(), np.float64)).T >= threshold
-                close &= shared.value[0][:, None] != part.column("node").to_numpy()[None, :]
-                total += close @ part.column("copies").to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], names=["place", "links"])
-
-    compared = nodes.select("node", "vector", "copies").mapInArrow(compare, "place int, links bigint")
-    real = sum(row[1] for row in compared.groupBy("place").agg(F.sum("links")).collect())
-    return sum(asked["n_links"].to_pylist()) / real if real else 1.0
+    return _tasks(assigned).groupBy("a", "b").applyInArrow(compare, "node bigint, n_links bigint, root bigint")
 
 
 def near_duplicate_vectors(
@@ -283,14 +165,11 @@ def near_duplicate_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     threshold: float = 0.9,
-    shards_per_node: int = 3,
-    min_recall: float = 0.98,
-    audited: int = 400,
 ) -> DataFrame:
     """One row per row of ``vectors``: its id, ``n_links``, how many other rows
     reach cosine ``threshold`` with it, ``component_id``, the smallest id
     reachable over links, ``kept``, whether that is its own, and ``recall``, the
-    share of links that the audit confirmed.
+    share of links found: always 1, since no pair in range is left out.
 
     Vectors that are null, empty, zero, or hold null or non-finite components
     link with nothing, nor do vectors of different lengths. Repeated rows are
@@ -308,20 +187,16 @@ def near_duplicate_vectors(
     share = min(1.0, CENTRE_SAMPLE / max(1, count))
     drawn = nodes.where(F.pmod(F.xxhash64(F.lit("centres"), "node"), F.lit(1_000_000)) < round(share * 1e6))
     sample = drawn.orderBy("node").select("vector").toArrow()  # bounded by CENTRE_SAMPLE
-    recall = 1.0
     if sample.num_rows:
-        while True:
-            shards = min(MOST_CENTRES, max(1, sample.num_rows // 4), -(-count * shards_per_node // SHARD))
-            middle = centres(unit(_rows(sample["vector"])), shards)
-            parts = written(_linked(_assigned(nodes, middle, shards_per_node), threshold), "embedding_links")
-            found = parts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-            recall = _audit(nodes, found, threshold, audited)
-            if recall >= min_recall or shards_per_node >= shards:
-                break
-            shards_per_node *= 2
+        shards = min(MOST_CENTRES, max(1, sample.num_rows // 4), max(LEAST_CENTRES, -(-count // SHARD)))
+        assigned = written(_assigned(nodes, centres(unit(_rows(sample["vector"])), shards), threshold), "embedding_shares")
+        parts = written(_linked(assigned, threshold), "embedding_links")
+        found = parts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         edges = parts.where(F.col("node") != F.col("root")).select(F.col("node").alias("src"), F.col("root").alias("dst"))
         groups = connected_components(nodes, edges)
-        labels = nodes.join(found, "node").join(groups, "node").select("vector", "copies", "n_links", "component")
+        labels = nodes.join(found, "node", "left").join(groups, "node").select(
+            "vector", "copies", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component"
+        )
     else:
         labels = nodes.select("vector", "copies", F.lit(0).alias("n_links"), F.col("node").alias("component"))
     labels = written(labels.withColumnRenamed("vector", "same"), "embedding_labels")
@@ -332,7 +207,7 @@ def near_duplicate_vectors(
         F.coalesce(F.col("n_links") + F.col("copies") - 1, F.lit(0)).cast("bigint").alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("id")).alias("kept"),
-        F.lit(recall).alias("recall"),
+        F.lit(1.0).alias("recall"),
     )
 
 

@@ -58,6 +58,30 @@ def test_crowded_shards_are_sliced(spark, monkeypatch):
     test_near_duplicate_vectors(spark)
 
 
+def links_by_brute_force(table):
+    x = np.array(table, float)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    close = x @ x.T >= 0.9
+    return (close.sum(axis=1) - 1).tolist()
+
+
+def found_links(spark, table):
+    rows = spark.createDataFrame(list(enumerate(table.tolist())), "vec_id long, embedding array<double>")
+    return [r.n_links for r in embedding_dedup.near_duplicate_vectors(rows).orderBy("vec_id").collect()]
+
+
+def test_links_between_tight_groups(spark):
+    # Pairs of groups at cosine 0.93, each group larger than any neighbour list.
+    draw = np.random.default_rng(5)
+    table = []
+    for pair in range(3):
+        first, aside = np.eye(32)[2 * pair], np.eye(32)[2 * pair + 1]
+        for middle in (first, 0.93 * first + (1 - 0.93**2) ** 0.5 * aside):
+            table += [middle + 0.002 * draw.normal(size=32) for _ in range(60)]
+    table = np.array(table)
+    assert found_links(spark, table) == links_by_brute_force(table)
+
+
 def test_urls(spark):
     hosts = ["net", "a.net", "example.net", "x.example.net", "notexample.net", "example.com", "EXAMPLE.org", "org:80", "a" + ".b" * 500]
     urls = [f"http://{h}{p}" for h in hosts for p in ("", "/", "/en/a", "/en", "/de/x/y?q=/fr/", "/fr/#/en/", "?a://b/c", "//")]
