@@ -82,6 +82,28 @@ def test_links_between_tight_groups(spark):
     assert found_links(spark, table) == links_by_brute_force(table)
 
 
+def test_scattered_pairs_over_many_shards(spark, monkeypatch):
+    # Copies with most of the links, and lone pairs just within range.
+    monkeypatch.setattr(embedding_dedup, "SHARD", 12)
+    monkeypatch.setattr(embedding_dedup, "CENTRE_SAMPLE", 200)
+    draw = np.random.default_rng(6)
+    one = draw.normal(size=(300, 24))
+    other = one + 0.46 * draw.normal(size=one.shape)
+    copied = draw.normal(size=(10, 24))
+    copied = np.concatenate((copied, copied + 0.001)).repeat(200, axis=0)
+    table = np.concatenate((one, other, copied))
+    assert found_links(spark, table) == links_by_brute_force(table)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.9, 0.99])
+def test_shards_left_out_hold_no_links(threshold):
+    draw = np.random.default_rng(7)
+    table = embedding_dedup.unit(np.repeat(np.eye(6), 80, axis=0) + 0.15 * draw.normal(size=(480, 6)))
+    home, others = embedding_dedup.reachable(table, embedding_dedup.centres(table, 12), threshold)
+    a, b = np.nonzero(table @ table.T >= threshold)
+    assert others[a, home[b]].all() and not others.all()
+
+
 def test_urls(spark):
     hosts = ["net", "a.net", "example.net", "x.example.net", "notexample.net", "example.com", "EXAMPLE.org", "org:80", "a" + ".b" * 500]
     urls = [f"http://{h}{p}" for h in hosts for p in ("", "/", "/en/a", "/en", "/de/x/y?q=/fr/", "/fr/#/en/", "?a://b/c", "//")]
