@@ -31,9 +31,9 @@ def perspectives(
     window: int = 256,
 ) -> DataFrame:
     """One row per conversation and participant: the conversation's id,
-    ``part``, ``participant``, ``n_turns``, ``rendered``, the whole dialogue in
-    the chat template, and ``trained``, the spans of ``rendered`` under the
-    loss as ``(start, end)`` in code points.
+    ``participant``, ``n_turns``, ``rendered``, the whole dialogue in the chat
+    template, and ``trained``, the spans of ``rendered`` under the loss as
+    ``(start, end)`` in code points.
 
     The participant's turns are headed ``assistant`` and their content and
     end marker are trained on. Turns of others are headed ``user name=...``.
@@ -43,21 +43,25 @@ def perspectives(
     Turns are ordered by number, then speaker, then text, nulls first. Equal
     rows of a conversation are one turn. A null text is an empty turn, a null
     speaker is called ``unknown``, and rows without a conversation id belong to
-    one conversation. Turns without a number are in part 0. ``window`` consecutive turn numbers make a part, rendered
-    by itself, so no conversation has to fit in one task.
+    one conversation. Every ``window`` consecutive turn numbers are sorted and
+    rendered by themselves and then joined, so a long conversation is spread
+    over tasks until only its finished texts are left to put together.
     """
     turn = F.struct(
         F.col(turn_col).alias("turn"),
         F.coalesce(F.col(speaker_col), F.lit("unknown")).alias("speaker"),
         _safe(F.col(text_col)).alias("text"),
     )
-    dialogues = (
-        turns.select(F.col(conversation_col).alias("conversation"), F.coalesce(F.floor(F.col(turn_col) / window), F.lit(0)).alias("part"), turn.alias("said"))
-        .groupBy("conversation", "part")
-        .agg(F.sort_array(F.collect_set("said")).alias("dialogue"))
+    said = turns.select(F.col(conversation_col).alias("conversation"), turn.alias("said"))
+    dialogues = said.groupBy("conversation", F.floor(F.col("said.turn") / window).alias("part")).agg(
+        F.sort_array(F.collect_set("said")).alias("dialogue")
+    )
+    speakers = said.where(F.col("said.speaker") != system).groupBy(F.col("conversation").alias("spoken_in")).agg(
+        F.collect_set("said.speaker").alias("participants")
+    )
+    rotated = dialogues.join(speakers, F.col("conversation").eqNullSafe(F.col("spoken_in"))).select(
+        "conversation", "part", "dialogue", F.explode("participants").alias("participant")
     )
-    speakers = F.array_distinct(F.filter(F.col("dialogue.speaker"), lambda s: s != system))
-    rotated = dialogues.select("*", F.explode(speakers).alias("participant"))
 
     def segment(said: Column) -> Column:
         own = said["speaker"] == F.col("participant")
@@ -79,13 +83,31 @@ def perspectives(
         )
 
     nothing = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-    return rotated.withColumn("segments", F.transform("dialogue", segment)).select(
+    def after(state: Column, part: Column) -> Column:
+        """The spans so far and the part's, moved behind the text so far."""
+        moved = F.transform(part["placed"]["spans"], lambda span: F.struct(
+            (span["start"] + state["length"]).alias("start"), (span["end"] + state["length"]).alias("end")))
+        return F.struct(
+            (state["length"] + part["placed"]["length"]).alias("length"), F.concat(state["spans"], moved).alias("spans")
+        )
+
+    rendered = rotated.withColumn("segments", F.transform("dialogue", segment)).select(
+        "conversation",
+        "participant",
+        F.struct(
+            "part",
+            F.size("dialogue").alias("n_turns"),
+            F.array_join(F.transform("segments", lambda s: F.concat(s["head"], s["body"], F.lit("\n"))), "").alias("text"),
+            F.aggregate("segments", nothing, place).alias("placed"),
+        ).alias("rendering"),
+    )
+    whole = rendered.groupBy("conversation", "participant").agg(F.sort_array(F.collect_list("rendering")).alias("parts"))
+    return whole.select(
         F.col("conversation").alias(conversation_col),
-        "part",
         "participant",
-        F.size("dialogue").alias("n_turns"),
-        F.array_join(F.transform("segments", lambda s: F.concat(s["head"], s["body"], F.lit("\n"))), "").alias("rendered"),
-        F.aggregate("segments", nothing, place, lambda state: state["spans"]).alias("trained"),
+        F.aggregate("parts", F.lit(0), lambda n, part: n + part["n_turns"]).alias("n_turns"),
+        F.array_join("parts.text", "").alias("rendered"),
+        F.aggregate("parts", nothing, after, lambda state: state["spans"]).alias("trained"),
     )
 
 

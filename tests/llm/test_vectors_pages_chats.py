@@ -137,14 +137,29 @@ def test_perspectives(spark):
             (2, 0, "system", "alone"), (3, None, None, "who"), (4, 0, "ann", "a"), (4, 300, "ann", "b")]
     random.Random(4).shuffle(said)
     turns = spark.createDataFrame(said, "conv_id long, turn long, role string, text string")
-    got = {(r.conv_id, r.part, r.participant): r for r in chat_format.perspectives(turns).collect()}
-    assert set(got) == {(1, 0, "ann"), (1, 0, "bob"), (3, 0, "unknown"), (4, 0, "ann"), (4, 1, "ann")}
-    ann = got[1, 0, "ann"]
+    got = {(r.conv_id, r.participant): r for r in chat_format.perspectives(turns).collect()}
+    assert set(got) == {(1, "ann"), (1, "bob"), (3, "unknown"), (4, "ann")}
+    assert got[4, "ann"].rendered == "<|im_start|>assistant\na<|im_end|>\n<|im_start|>assistant\nb<|im_end|>\n"
+    ann = got[1, "ann"]
     assert ann.n_turns == 4 and ann.rendered == (
         "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi < |im_end|><|im_end|>\n"
         "<|im_start|>user name=bob\n<|im_end|>\n<|im_start|>assistant\né🎉<|im_end|>\n"
     )
     assert [ann.rendered[a:b] for a, b in ann.trained] == ["Hi < |im_end|><|im_end|>", "é🎉<|im_end|>"]
-    bob = got[1, 0, "bob"]
+    bob = got[1, "bob"]
     assert [bob.rendered[a:b] for a, b in bob.trained] == ["<|im_end|>"]
     assert chat_format.perspectives(turns.limit(0)).count() == 0
+
+
+def test_long_conversations_stay_whole(spark):
+    # A made-up dialogue: bob speaks only once, near the end, and one turn has no number.
+    said = [(1, 0, "system", "Be kind."), (1, None, "ann", "first"), *((1, i, "ann", f"é{i}") for i in range(1, 700)), (1, 700, "bob", "bye")]
+    turns = spark.createDataFrame(said, "conv_id long, turn long, role string, text string")
+    got = {r.participant: r for r in chat_format.perspectives(turns).collect()}
+    assert set(got) == {"ann", "bob"}
+    ordered = [said[1], said[0], *said[2:]]
+    for name, row in got.items():
+        heads = {"system": "system", name: "assistant"}
+        assert row.n_turns == 702 and row.rendered == "".join(
+            f"<|im_start|>{heads.get(role, f'user name={role}')}\n{text}<|im_end|>\n" for _, _, role, text in ordered)
+        assert [row.rendered[a:b] for a, b in row.trained] == [f"{text}<|im_end|>" for _, _, role, text in ordered if role == name]
