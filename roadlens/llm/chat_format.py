@@ -42,8 +42,8 @@ def perspectives(
 
     Turns are ordered by number, then speaker, then text, nulls first. Equal
     rows of a conversation are one turn. A null text is an empty turn, a null
-    speaker is called ``unknown``, and rows without a conversation id belong to
-    one conversation. Every ``window`` consecutive turn numbers are sorted and
+    speaker is called ``unknown``, and a row without a conversation id is a
+    conversation of its own. Every ``window`` consecutive turn numbers are sorted and
     rendered by themselves and then joined, so a long conversation is spread
     over tasks until only its finished texts are left to put together.
     """
@@ -53,15 +53,19 @@ def perspectives(
         _safe(F.col(text_col)).alias("text"),
     )
     said = turns.select(F.col(conversation_col).alias("conversation"), turn.alias("said"))
-    dialogues = said.groupBy("conversation", F.floor(F.col("said.turn") / window).alias("part")).agg(
+    known = said.where(F.col("conversation").isNotNull())
+    dialogues = known.groupBy("conversation", F.floor(F.col("said.turn") / window).alias("part")).agg(
         F.sort_array(F.collect_set("said")).alias("dialogue")
     )
-    speakers = said.where(F.col("said.speaker") != system).groupBy(F.col("conversation").alias("spoken_in")).agg(
+    speakers = known.where(F.col("said.speaker") != system).groupBy("conversation").agg(
         F.collect_set("said.speaker").alias("participants")
     )
-    rotated = dialogues.join(speakers, F.col("conversation").eqNullSafe(F.col("spoken_in"))).select(
+    rotated = dialogues.join(speakers, "conversation").select(
         "conversation", "part", "dialogue", F.explode("participants").alias("participant")
     )
+    alone = said.where(F.col("conversation").isNull() & (F.col("said.speaker") != system)).select(
+        "conversation", F.lit(None).cast("bigint").alias("part"), F.array("said").alias("dialogue"), F.col("said.speaker").alias("participant")
+    )
 
     def segment(said: Column) -> Column:
         own = said["speaker"] == F.col("participant")
@@ -91,17 +95,20 @@ def perspectives(
             (state["length"] + part["placed"]["length"]).alias("length"), F.concat(state["spans"], moved).alias("spans")
         )
 
-    rendered = rotated.withColumn("segments", F.transform("dialogue", segment)).select(
-        "conversation",
-        "participant",
-        F.struct(
-            "part",
-            F.size("dialogue").alias("n_turns"),
-            F.array_join(F.transform("segments", lambda s: F.concat(s["head"], s["body"], F.lit("\n"))), "").alias("text"),
-            F.aggregate("segments", nothing, place).alias("placed"),
-        ).alias("rendering"),
-    )
-    whole = rendered.groupBy("conversation", "participant").agg(F.sort_array(F.collect_list("rendering")).alias("parts"))
+    def rendered(views: DataFrame) -> DataFrame:
+        return views.withColumn("segments", F.transform("dialogue", segment)).select(
+            "conversation",
+            "participant",
+            F.struct(
+                "part",
+                F.size("dialogue").alias("n_turns"),
+                F.array_join(F.transform("segments", lambda s: F.concat(s["head"], s["body"], F.lit("\n"))), "").alias("text"),
+                F.aggregate("segments", nothing, place).alias("placed"),
+            ).alias("rendering"),
+        )
+
+    joined = rendered(rotated).groupBy("conversation", "participant").agg(F.sort_array(F.collect_list("rendering")).alias("parts"))
+    whole = joined.unionByName(rendered(alone).select("conversation", "participant", F.array("rendering").alias("parts")))
     return whole.select(
         F.col("conversation").alias(conversation_col),
         "participant",

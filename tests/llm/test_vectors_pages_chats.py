@@ -163,3 +163,12 @@ def test_long_conversations_stay_whole(spark):
         assert row.n_turns == 702 and row.rendered == "".join(
             f"<|im_start|>{heads.get(role, f'user name={role}')}\n{text}<|im_end|>\n" for _, _, role, text in ordered)
         assert [row.rendered[a:b] for a, b in row.trained] == [f"{text}<|im_end|>" for _, _, role, text in ordered if role == name]
+
+
+def test_turns_without_a_conversation_stay_apart(spark):
+    # Made-up turns of which nobody knows the conversation.
+    said = [(None, 1, "ann", "a"), (None, 1, "ann", "a"), (None, None, "bob", "b"), (None, 0, "system", "Be kind."), (1, 1, "ann", "c")]
+    turns = spark.createDataFrame(said, "conv_id long, turn long, role string, text string")
+    got = sorted((r.conv_id is None, r.participant, r.n_turns, r.rendered, len(r.trained)) for r in chat_format.perspectives(turns).collect())
+    one = lambda text: f"<|im_start|>assistant\n{text}<|im_end|>\n"
+    assert got == [(False, "ann", 1, one("c"), 1), *[(True, "ann", 1, one("a"), 1)] * 2, (True, "bob", 1, one("b"), 1)]
