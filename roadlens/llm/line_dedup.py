@@ -49,8 +49,8 @@ def drop_repeated_lines(
     least ``min_docs`` documents stay only in the document with the largest
     id (all of them, if it repeats the line). The others keep their order and
     are joined by a newline. A null or empty text is one empty line. Repeated
-    rows of one id count as one document each, and get equal results; rows
-    without an id rank below all others.
+    rows of one id count as one document and get equal results; rows without
+    an id count as one document each and rank below all others.
     """
     lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
     keyed = written(
@@ -63,8 +63,9 @@ def drop_repeated_lines(
     )
     repeated = written(
         keyed.select("id", F.explode(F.array_distinct("keys")).alias("key")).where(F.col("key").isNotNull())
-        .groupBy("key.h1", "key.h2")
-        .agg(F.count(F.lit(1)).alias("found_in"), F.max("id").alias("keeper"))
+        .groupBy("key.h1", "key.h2", "id").agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy("h1", "h2")
+        .agg(F.sum(F.when(F.col("id").isNull(), F.col("rows")).otherwise(1)).alias("found_in"), F.max("id").alias("keeper"))
         .where(F.col("found_in") >= min_docs).drop("found_in"),
         "repeated_lines",
     )

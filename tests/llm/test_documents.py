@@ -94,6 +94,14 @@ def test_repeated_lines(spark):
     assert rows[16].text == TEXTS[16] and rows[16].n_lines == 2 and rows[5].key == "x"
 
 
+def test_repeated_rows_are_one_document(spark):
+    line, other = "a line that two documents share", "a line that three documents share"
+    rows = [(1, line), (1, line), (2, line), (3, other), (4, other), (None, other)]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.text) for r in got.collect()} == {(1, line), (2, line), (3, ""), (4, other), (None, "")}
+    assert got.count() == len(rows)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_line_dedup_matches_sql(spark, data_root, folder):
     import duckdb
