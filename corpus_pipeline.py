@@ -47,20 +47,33 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row``, a key of its own for every row, in the order of
+    ids and rows without an id last."""
+    number = F.monotonically_increasing_id().alias("number")
+    return docs.withColumn("row", F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), number))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    found = near_duplicates(docs, words=3, max_bits=3)
-    dropped = written(found.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "near_duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each near-duplicate group, one row
+    of it if the id is repeated."""
+    docs_by_row = written(_numbered(docs), "numbered_documents")
+    found = near_duplicates(docs_by_row, id_col="row", words=3, max_bits=3)
+    dropped = written(found.where(F.col("row") != F.col("component_id")).select("row.number"), "near_duplicates")
+    return docs_by_row.join(dropped, F.col("row.number") == dropped["number"], "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Training sequences in batches of similar length, with their token ids."""
     codec = load_codec(spark, f"file://{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
-    tokens = written(encode_texts(docs, codec, ("n_tokens", "token_ids")), "pipeline_tokens")
-    batches = pack(tokens.select("doc_id", "n_tokens"))
+    encoded = encode_texts(_numbered(docs), codec, ("n_tokens", "token_ids"), id_col="row")
+    tokens = written(encoded, "pipeline_tokens")
+    batches = pack(tokens.select("row", "n_tokens"), id_col="row").withColumn("number", F.col("row.number"))
     own = F.slice("token_ids", (F.col("first_token") + 1).cast("int"), F.col("n_tokens").cast("int"))
-    return batches.join(tokens.select("doc_id", "token_ids"), "doc_id").withColumn("token_ids", own)
+    doc_id = F.when(~F.col("row.unnamed"), F.col("row.id")).alias("doc_id")
+    return batches.join(tokens.select("row.number", "token_ids"), "number").select(
+        doc_id, "part", "first_token", batches["n_tokens"], "padded_to", "batch_id", "slot", own.alias("token_ids")
+    )
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
