@@ -20,6 +20,15 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "documents")
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """A file's content, read here if ``path`` is a plain one, so that tasks need
+    no copy of it, and by Spark if it names a store."""
+    if "://" in path:
+        return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
+    with open(path, "rb") as file:
+        return file.read()
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a new table in the cluster's shared folder and read
     back: computed once, safe from lost executors, and a plain shuffle input
