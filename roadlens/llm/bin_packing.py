@@ -17,10 +17,12 @@ ends when the bound of the whole table is met or an exchange saves nothing.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,33 +31,65 @@ from roadlens.llm.tables import documents, read_file, text_slices, written
 
 #: Pieces packed together, on average.
 TOGETHER = 4_096
-#: Texts, in bytes, whose new words are encoded together, and how many at once.
-SLICE, WORDS = 1 << 20, 4_096
+#: Texts, in bytes, that are split into words together, and words encoded at once.
+SLICE, WORDS = 8 << 20, 4_096
+#: Letters that lower-casing and composition leave one code point, then signs.
+SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 #: Step counts tried for lengths rounded to steps.
 STEPS = range(1, 33)
 
 
 class WordTokens:
-    """Token ids of texts by a tokenizer that never looks across white space, so
-    that every word is encoded once and remembered."""
+    """Token ids of texts by a byte-level tokenizer that never looks across white
+    space, so that every word is encoded once and remembered."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(definition)
         self.remembered = Remembered(self.encode_words)
-
-    def encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        for start in range(0, len(words), WORDS):
-            part = [word.decode("utf-8", "replace") for word in words[start : start + WORDS]]
-            for found in self.library.encode_batch_fast(part, add_special_tokens=False):
-                yield np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.split() for text in texts]
-        known = self.remembered.values(set().union(*split))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        # Bytes that print stand for themselves, the others for characters from 256 on.
+        printed = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+        others = [value for value in range(0x100) if value not in printed]
+        self.symbols = {value: 0x100 + i for i, value in enumerate(others)}
+        self.signs: dict[str, bytes] = {"": b""}
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word as little-endian unsigned 32-bit integers. Most words
+        are letters, then signs, and skip the library's analysis of the text."""
+        found, rest = [], []
+        for i, word in enumerate(text.decode("utf-8", "replace") for text in words):
+            if parts := SIMPLE.fullmatch(word):
+                letters, signs = parts[1].lower(), parts[2]
+                if not letters.isascii():
+                    letters = letters.encode().decode("latin-1").translate(self.symbols)
+                if signs not in self.signs:
+                    self.signs[signs] = _packed(self.library.encode(signs, add_special_tokens=False).ids)
+                found.append(_packed([token.id for token in self.library.model.tokenize(letters)]) + self.signs[signs])
+            else:
+                found.append(b"")
+                rest.append((i, word))
+        for start in range(0, len(rest), WORDS):
+            part = rest[start : start + WORDS]
+            encoded = self.library.encode_batch_fast([word for _, word in part], add_special_tokens=False)
+            for (i, _), tokens in zip(part, encoded, strict=True):
+                found[i] = _packed(tokens.ids)
+        return found
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's begin, closed by
+        their number."""
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        distinct = words.flatten().dictionary_encode()
+        ids = self.remembered.values(distinct.dictionary.cast(pa.binary()).to_pylist())
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<u4")))
+        in_order = lists.take(distinct.indices)
+        return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[words.offsets.to_numpy()]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
 
 
 def token_pieces(
@@ -73,12 +107,12 @@ def token_pieces(
     shared = spark.sparkContext.broadcast(WordTokens(read_file(spark, tokenizer_file).decode()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end, size = np.array([end_id], "<u4").tobytes(), 4 * capacity
+        size = 4 * capacity
         for part in text_slices(batches, "text", SLICE):
-            texts = [text or b"" for text in part.column("text").cast(pa.binary()).to_pylist()]
+            ids_of_all, bounds = shared.value.encode(part.column("text"))
             row, piece, pieces = [], [], []
-            for i, ids in enumerate(shared.value.encode(texts)):
-                ids += end
+            for i, (first, last) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+                ids = ids_of_all[first:last].tobytes() + _packed([end_id])
                 for n, start in enumerate(range(0, len(ids), size)):
                     row.append(i)
                     piece.append(n)

@@ -14,7 +14,8 @@ from roadlens.llm.remembered import Remembered
 from tests.llm.odd_rows import TEXTS, documents
 
 # Made-up texts with signs that tokenizers treat in their own way.
-ODD = ["A b c\x1cd\x0be", "<|endoftext|> a<|startoftext|>b <|other", "ΌΣΟΣ Σ ÅÅ é İI ½²Ⅷ", "it's We'Re 's'll", "x" * 9000, "12 345,6 –—!?"]
+ODD = ["A b c\x1cd\x0be", "<|endoftext|> a<|startoftext|>b <|other", "ΌΣΟΣ Σ ÅÅ é İI ½²Ⅷ", "it's We'Re 's'll", "x" * 9000, "12 345,6 –—!?",
+       "word, WORD. Wörd;;; straße» ÀÉÿ' don't! µm² ªb o\u0308 a\x00b \u2028x"]
 
 
 def plain_ids(texts):
@@ -111,6 +112,6 @@ def test_frequent_words_stay_remembered():
     asked = []
     table = Remembered(lambda keys: asked.extend(keys) or [key * 2 for key in keys], limit=10)
     for i in range(200):
-        assert table.values({"often", f"rare{i}"})["often"] == "oftenoften"
+        assert table.values(["often", f"rare{i}"]) == ["oftenoften", f"rare{i}rare{i}"]
     assert asked.count("often") == 1 and len(table.recent) + len(table.older) <= 20
-    assert len(table.values({f"x{i}" for i in range(50)})) >= 50
+    assert len(table.values([f"x{i}" for i in range(50)])) == 50
