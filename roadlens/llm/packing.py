@@ -13,8 +13,10 @@ bucket may hold most of the corpus.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -112,8 +114,29 @@ def pack(
     )
 
 
+def cut_lists(rows: DataFrame, id_col: str, list_col: str, size: int) -> DataFrame:
+    """The lists of integers in parts of ``size``, all full but the last: the id,
+    ``part`` from 0 and the part under the list's name. An empty or null list has
+    one empty part."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1).fill_null([])
+            bounds = lists.offsets.to_numpy().astype(np.int64)
+            parts = np.maximum(1, -(-np.diff(bounds) // size))
+            row = np.repeat(np.arange(len(parts)), parts)
+            part = np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)
+            starts = np.append(bounds[row] + part * size, bounds[-1]).astype(np.int32)
+            cut_up = pa.ListArray.from_arrays(pa.array(starts), lists.values)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(part), cut_up], names=["id", "part", "list"])
+
+    slim = rows.select(F.col(id_col).alias("id"), F.col(list_col).alias("list"))
+    id_type = slim.schema["id"].dataType.simpleString()
+    return slim.mapInArrow(cut, f"id {id_type}, part bigint, list array<int>").toDF(id_col, "part", list_col)
+
+
 def packing_query(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """The batches of all documents, their lengths counted in the pieces of
     ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR`` unless told otherwise."""
-    counted = token_counts(spark, F.col("text"), model_file or f"file://{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    counted = token_counts(spark, F.col("text"), model_file or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
     return pack(documents(spark, folder).select("doc_id", counted.alias("n_tokens")))

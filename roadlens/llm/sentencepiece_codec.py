@@ -25,16 +25,20 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm.tables import documents, text_slices
+from roadlens.llm.remembered import Remembered
+from roadlens.llm.tables import documents, read_file, text_slices
 
 SPACE = "\u2581"
 #: Words whose pieces are remembered; the table is emptied when full.
 REMEMBERED = 300_000
 #: Longest word, in characters, worth remembering.
 LONGEST_REMEMBERED = 64
+#: Stands for the number of pieces of a text that must be encoded whole.
+WHOLE = -(1 << 40)
 #: Rank of a pair that doesn't merge.
 NEVER = 1 << 62
 #: Piece types of a model file.
@@ -230,39 +234,48 @@ class Codec:
 
 
 class TokenCounter:
-    """Number of pieces of a text, where neither ids nor offsets are needed.
+    """Numbers of pieces of texts, where neither ids nor offsets are needed.
 
     No piece reaches across words, so their numbers add up. The public library
-    encodes the words not seen yet, all of a text at once."""
+    encodes the words not remembered."""
 
     def __init__(self, data: bytes):
         import sentencepiece
 
         self.plain = not Codec(data).characters.units  # also checks the model
         self.library = sentencepiece.SentencePieceProcessor(model_proto=data)
-        self.remembered: dict[str, int] = {}
-
-    def count(self, text: str | None) -> int:
-        """Pieces with begin and end; a null text counts as empty."""
-        words = (text or "").split(" ")
-        # Spaces in a row, or signs that stand for them, can share a piece.
-        if not self.plain or "" in words or SPACE in text:
-            return len(self.library.encode(text or "")) + 2
-        if len(self.remembered) >= REMEMBERED:
-            self.remembered.clear()
-        if new := list(set(words).difference(self.remembered)):
-            self.remembered.update(zip(new, map(len, self.library.encode(new, num_threads=1))))
-        return sum(map(self.remembered.__getitem__, words)) + 2
+        self.remembered = Remembered(self.count_words)
+
+    def count_words(self, words: list[str]) -> list[int]:
+        """Pieces of each word. Spaces in a row, or signs that stand for them, can
+        share a piece, so what lies between them has no number of its own."""
+        counts = map(len, self.library.encode(words, num_threads=1))
+        return [n if word and SPACE not in word else WHOLE for word, n in zip(words, counts, strict=True)]
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Pieces with begin and end of each text; a null text counts as empty."""
+        texts = texts.fill_null("")
+        if self.plain:
+            words = pc.split_pattern(texts, " ")
+            distinct = words.flatten().dictionary_encode()
+            numbers = np.array(self.remembered.values(distinct.dictionary.to_pylist()), np.int64)
+            found = np.add.reduceat(numbers[distinct.indices.to_numpy()], words.offsets.to_numpy()[:-1])
+        else:
+            found = np.full(len(texts), WHOLE)
+        for i in np.flatnonzero(found < 0).tolist():
+            found[i] = len(self.library.encode(texts[i].as_py()))
+        return found + 2
 
 
 def token_counts(spark: SparkSession, text: Column, model_file: str) -> Column:
     """:meth:`TokenCounter.count` of a text column."""
-    data = spark.read.format("binaryFile").load(model_file).select("content").first()[0]
-    shared = spark.sparkContext.broadcast(TokenCounter(bytes(data)))
+    shared = spark.sparkContext.broadcast(TokenCounter(read_file(spark, model_file)))
 
     @F.arrow_udf("bigint")
     def of_batch(texts: pa.Array) -> pa.Array:
-        return pa.array((shared.value.count(text.as_py()) for text in texts), pa.int64())
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        counts = [shared.value.count(part.column("text")) for part in text_slices(iter([batch]), "text")]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
 
     return of_batch(text)
 
@@ -270,8 +283,7 @@ def token_counts(spark: SparkSession, text: Column, model_file: str) -> Column:
 def load_codec(spark: SparkSession, model_file: str):
     """The model's :class:`Codec` as a broadcast variable. Workers keep it, and
     the words it has seen, from task to task."""
-    data = spark.read.format("binaryFile").load(model_file).select("content").first()[0]
-    return spark.sparkContext.broadcast(Codec(bytes(data)))
+    return spark.sparkContext.broadcast(Codec(read_file(spark, model_file)))
 
 
 #: What :func:`encode_texts` can return for a text, by column name.
@@ -330,7 +342,7 @@ def sentencepiece_query(spark: SparkSession, folder: str, model_file: str | None
     """Token count and digests of the ids and of the decoded text for every
     document. The model defaults to ``piece_bpe_32k.model`` in
     ``$TOKENIZER_DIR``."""
-    codec = load_codec(spark, model_file or f"file://{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    codec = load_codec(spark, model_file or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
     return encode_texts(documents(spark, folder), codec, ("n_tokens", "packed_ids", "decoded")).select(
         "doc_id",
         "n_tokens",
