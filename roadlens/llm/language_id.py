@@ -16,12 +16,12 @@ same wherever it stands, and is worked out once for each worker.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ UNDETERMINED = "und"
 REMEMBERED = 200_000
 #: Words of a passage.
 PASSAGE = 32
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def words_of(text: str) -> list[bytes]:
@@ -98,17 +98,22 @@ class LanguageModel:
         bits = np.frombuffer(words).reshape(-1, len(self.languages))
         return np.add.reduceat(bits, np.arange(0, len(bits), PASSAGE), axis=0)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The text's main language and its share: the mean over passages of
-        the language's probability, all being equally likely beforehand.
-        ``und`` and 0 without any letter."""
+    def predict(self, text: str | None) -> tuple[str, float, float | None]:
+        """The text's main language, its share and the text's code length.
+
+        The share is the mean over passages of the language's probability, all
+        being equally likely beforehand. The code length is in bits for each byte
+        of the words, every passage under its best language: bytes at random take
+        8 or more, and text in a learned language far less. ``und``, 0 and null
+        without any letter."""
         if not text or not self.languages or not LETTER.search(text):
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, None
         bits = self.code_lengths(text)
+        length = float(bits.min(axis=1).sum()) / sum(len(word) + 1 for word in words_of(text))
         likely = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000))
         shares = (likely / likely.sum(axis=1, keepdims=True)).mean(axis=0)
         best = int(shares.argmax())
-        return self.languages[best], float(shares[best])
+        return self.languages[best], float(shares[best]), length
 
 
 def train_language_model(
@@ -151,15 +156,15 @@ def train_language_model(
 
 
 def predict_language(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
-    """``struct(lang, score)`` for a text column, by :meth:`LanguageModel.predict`."""
+    """``struct(lang, score, bits)`` for a text column, by :meth:`LanguageModel.predict`."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, bits double")
     def of_batch(texts: pa.Array) -> pa.Array:
         found = [shared.value.predict(text.as_py()) for text in texts]
-        return pa.StructArray.from_arrays(
-            [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang", "score"]
-        )
+        kinds = {"lang": pa.string(), "score": pa.float64(), "bits": pa.float64()}
+        columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds.values())]
+        return pa.StructArray.from_arrays(columns, list(kinds))
 
     return of_batch(text)
 

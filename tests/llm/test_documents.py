@@ -121,9 +121,10 @@ def test_language_of_held_out_documents(spark, data_root):
 def test_language_of_odd_documents(spark):
     model = language_id.train_language_model(documents(spark))
     for text in (None, "", " ", "12345 67890"):
-        assert model.predict(text) == ("und", 0.0)
+        assert model.predict(text) == ("und", 0.0, None)
     assert model.predict("one two")[0] == "en"
-    assert language_id.LanguageModel({}, 4).predict("one") == ("und", 0.0)
+    assert {model.predict(text)[0] for text in ("12 ½", "² ① Ⅷ", "_ ٣", "\u0301")} == {"und"}
+    assert language_id.LanguageModel({}, 4).predict("one") == ("und", 0.0, None)
 
 
 def test_code_length_is_a_probability():
