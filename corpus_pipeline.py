@@ -1,6 +1,6 @@
 """From raw documents to training batches, in five stages.
 
-Documents without a recognisable language go first, then toxic ones. Repeated
+Documents in no known language go first, then toxic ones. Repeated
 lines are dropped, one document of each near-duplicate group stays, and the
 rest is cut into sequences and packed. Each stage works on what the one before
 has kept and written.
@@ -14,23 +14,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm.language_id import UNDETERMINED, predict_language, train_language_model
+from roadlens.llm.language_id import predict_language, train_language_model
 from roadlens.llm.line_dedup import drop_repeated_lines
-from roadlens.llm.packing import pack
+from roadlens.llm.packing import cut_lists, pack
 from roadlens.llm.sentencepiece_codec import encode_texts, load_codec
 from roadlens.llm.simhash import near_duplicates
 from roadlens.llm.tables import documents, table, written
 from roadlens.llm.toxicity import toxicity, train_lexicon
 
+#: Documents whose bytes take this many bits or more in every language go. That
+#: is what bytes cost without a model; text in a learned language takes 2 to 6.
+UNKNOWN_LANGUAGE = 8
 #: Documents at or above this toxicity go.
 TOXIC = 0.3
+#: Tokens of a training sequence.
+CONTEXT = 8192
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text has a language; null texts and texts without any
-    letter go."""
+    """Documents in a language that other documents are labelled with. Null texts,
+    texts without any letter and texts in no known language go. If no document has
+    a label, there is nothing to go by, and all stay."""
     model = train_language_model(docs)
-    return docs.where(predict_language(spark, F.col("text"), model)["lang"] != UNDETERMINED)
+    if not model.languages:
+        return docs
+    return docs.where(predict_language(spark, F.col("text"), model)["bits"] < UNKNOWN_LANGUAGE)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -65,14 +73,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Training sequences in batches of similar length, with their token ids."""
-    codec = load_codec(spark, f"file://{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    codec = load_codec(spark, f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
     encoded = encode_texts(_numbered(docs), codec, ("n_tokens", "token_ids"), id_col="row")
     tokens = written(encoded, "pipeline_tokens")
-    batches = pack(tokens.select("row", "n_tokens"), id_col="row").withColumn("number", F.col("row.number"))
-    own = F.slice("token_ids", (F.col("first_token") + 1).cast("int"), F.col("n_tokens").cast("int"))
+    batches = pack(tokens.select("row", "n_tokens"), id_col="row", context=CONTEXT).withColumn("number", F.col("row.number"))
+    parts = cut_lists(tokens.select("row.number", "token_ids"), "number", "token_ids", CONTEXT)
     doc_id = F.when(~F.col("row.unnamed"), F.col("row.id")).alias("doc_id")
-    return batches.join(tokens.select("row.number", "token_ids"), "number").select(
-        doc_id, "part", "first_token", batches["n_tokens"], "padded_to", "batch_id", "slot", own.alias("token_ids")
+    return batches.join(parts, ["number", "part"]).select(
+        doc_id, "part", "first_token", "n_tokens", "padded_to", "batch_id", "slot", "token_ids"
     )
 
 
