@@ -10,6 +10,8 @@ from 0 again, adds to the table. A table is read back as all batch folders.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -27,10 +29,10 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_path}/run={_run(df)}/batch={batch_id}")
 
 
-def insert_batch(df: DataFrame, table, batch_id: int) -> None:
-    """Insert a micro-batch into a :class:`roadlens.sinks.tables.JdbcTable`; a
-    retried batch adds only the rows that are not there yet."""
-    table.append_once(df, f"{_run(df)}/{batch_id}")
+def insert_batch(df: DataFrame, table, batch_id: int, key: Sequence[str] = ()) -> None:
+    """Insert a micro-batch into a :class:`roadlens.sinks.tables.JdbcTable` once,
+    also if it is retried. With ``key`` columns, its rows replace earlier ones."""
+    table.load(df, _run(df), batch_id, key)
 
 
 def read_batches(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
@@ -44,7 +46,7 @@ def read_batches(spark: SparkSession, table_path: str, schema=None) -> DataFrame
         reader = reader.schema(full)
     try:
         return reader.parquet(f"{table_path}/run=*/batch=*").drop("run", "batch")
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
