@@ -32,6 +32,7 @@ def aligned_timeline(
     tolerance_seconds: float = 5.0,
     bucket_seconds: int | None = None,
     prev_cols: list[str] | None = None,
+    more_cols: tuple[str, ...] = (),
 ) -> Timeline:
     """Kept can samples with the road data of their trip's latest kept fix at
     or before them, if that fix is at most ``tolerance_seconds`` older.
@@ -45,8 +46,10 @@ def aligned_timeline(
     ``prev_cols`` of the previous kept sample of the trip. It is carried in
     the same scan as the fix: on a sample row the fix value is null, so the
     last fix strictly before the row equals the last fix up to it.
+
+    ``more_cols`` are further columns of ``can`` that stay with their sample.
     """
-    can_rest = CAN_COLUMNS[2:]
+    can_rest = [*CAN_COLUMNS[2:], *more_cols]
     can_struct = F.struct(*[F.col(c) for c in can_rest])
     fix_struct = F.struct(*[F.col(c) for c in ROAD_COLUMNS])
     can_rows = can.select(
@@ -86,6 +89,7 @@ def aligned_timeline(
     )
     out = out.select(
         *CAN_COLUMNS,
+        *more_cols,
         F.col("_road.road_timestamp").alias("road_timestamp"),
         *[F.col(f"_road.{c}").alias(c) for c in ROAD_COLUMNS],
         BUCKET,

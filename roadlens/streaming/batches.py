@@ -35,6 +35,21 @@ def insert_batch(df: DataFrame, table, batch_id: int, key: Sequence[str] = ()) -
     table.load(df, _run(df), batch_id, key)
 
 
+def write_carried(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Store what a batch leaves to the next one and read it back. Two folders take
+    turns, so a retried batch finds what it started from."""
+    own = f"{path}/run={_run(df)}/turn={batch_id % 2}"
+    df.write.mode("overwrite").parquet(own)
+    return df.sparkSession.read.schema(df.schema).parquet(own)
+
+
+def read_carried(batch: DataFrame, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """What the batch before ``batch_id`` has left; nothing for the first one."""
+    if batch_id == 0:
+        return batch.sparkSession.createDataFrame([], schema)
+    return batch.sparkSession.read.schema(schema).parquet(f"{path}/run={_run(batch)}/turn={(batch_id - 1) % 2}")
+
+
 def read_batches(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
     """All rows written by :func:`write_batch` (the batch column dropped).
 

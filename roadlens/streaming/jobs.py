@@ -1,7 +1,7 @@
 """Continuous result-table jobs over the sample streams.
 
-``start_trip_tables`` runs the ordered per-trip processor and writes the
-selected per-sample and episode tables as rows become final.
+``start_finalizer`` holds rows until they are final, and ``start_trip_tables``
+follows each trip through them and writes the selected tables.
 ``start_moving_average`` runs the sliding-window mean speed with Spark's own
 watermarked aggregations. Every table is written with exactly-once batch
 folders; the stream positions and operator state live in the checkpoint.
@@ -17,7 +17,7 @@ from roadlens.functions.units import kmh
 from roadlens.schemas import CAN_COLUMNS, TRIP, TS
 from roadlens.streaming import finalize as F_
 from roadlens.streaming import trip_state as S
-from roadlens.streaming.batches import insert_batch, read_batches, write_batch
+from roadlens.streaming.batches import insert_batch, read_batches, read_carried, write_batch, write_carried
 
 #: The result tables that follow each trip in order. ``align_road`` and
 #: ``kinematics`` (all five changes in one table) can be chosen as well.
@@ -59,26 +59,21 @@ def start_finalizer(
 
 
 def start_trip_tables(
-    can: DataFrame,
-    fcds: DataFrame | None,
+    final: DataFrame,
     base_path: str,
     checkpoint: str,
     tables: tuple[str, ...] = TRIP_TABLES,
     limits: DataFrame | None = None,
     trigger: dict | None = None,
-    lateness: str = S.LATENESS,
-    final: DataFrame | None = None,
     jdbc_tables: dict | None = None,
 ) -> StreamingQuery:
-    """Write the chosen tables under ``base_path/<table>``.
+    """Second stage: write the chosen tables under ``base_path/<table>``.
 
+    ``final`` is the first stage's table, read by
+    :func:`roadlens.streaming.finalize.read_final`. What trips carry from batch to
+    batch, a row for each, is kept beside the query's checkpoint.
     ``jdbc_tables`` (table name -> :class:`roadlens.sinks.tables.JdbcTable`)
     also inserts each batch's rows into the result database, once each.
-
-    With ``final`` (the first stage's table read by
-    :func:`roadlens.streaming.finalize.read_final`), the per-trip processor
-    runs behind the hour-spread first stage; otherwise it reads ``can`` and
-    ``fcds`` directly and keeps each trip's pending rows itself.
     ``limits`` (road_class, threshold) is a static table computed once from
     history; it is needed for ``differences``.
     """
@@ -87,10 +82,6 @@ def start_trip_tables(
             raise ValueError("differences needs the thresholds table")
         # One row per road class, computed here and not again for every batch.
         limits = limits.sparkSession.createDataFrame(limits.collect(), limits.schema)
-    if final is not None:
-        events = S.trip_events_from_final(final)
-    else:
-        events = S.trip_events(can, fcds, lateness=lateness)
     views = {
         "align_road": S.aligned_samples,
         "kinematics": S.kinematic_rows,
@@ -108,19 +99,25 @@ def start_trip_tables(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        before = read_carried(batch, f"{checkpoint}/carried", batch_id, S.CARRIED_SCHEMA)
+        kept = lambda rows: write_carried(rows, f"{checkpoint}/aligned", batch_id)
         try:
+            events, after = S.advance(batch.where(F.col(S.KIND) >= 0), before, kept)
+            after = write_carried(S.paused(after, F_.progress(batch)), f"{checkpoint}/carried", batch_id)
+            newly_idle = after.where("idle").join(before.where("idle").select(TRIP), TRIP, "left_anti")
+            events = events.unionByName(S.closed_runs(newly_idle), allowMissingColumns=True)
             for name in tables:
-                rows = views[name](batch)
-                write_batch(rows, f"{base_path}/{name}", batch_id)
+                found = views[name](events)
+                write_batch(found, f"{base_path}/{name}", batch_id)
                 if jdbc_tables and name in jdbc_tables:
-                    insert_batch(rows, jdbc_tables[name], batch_id)
+                    insert_batch(found, jdbc_tables[name], batch_id)
         finally:
             batch.unpersist()
 
     return (
-        events.writeStream.foreachBatch(handle)
+        final.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "10 seconds"}))
+        .trigger(**(trigger or {"processingTime": "1 minute"}))
         .start()
     )
 

@@ -1,53 +1,45 @@
-"""Ordered per-trip processing of the two sample streams.
-
-Spark does not order a group's rows within or across micro-batches, and
-``lag`` is not available on streams. This operator keeps, per trip, the
-rows that may still be preceded by a late arrival, and processes a row once
-the event-time watermark has passed it (nothing earlier can arrive any
-more). Processing runs in time order, fixes before samples of the same
-instant, with what the trip carries between calls: the last kept sample,
-the last kept fix, an open braking episode and an open speeding run.
-
-For each finalized row it emits one output row, tagged by ``out_kind``:
-
-* ``sample``: a kept can sample with its previous sample's values and the
-  road data of its latest fix at most ``tolerance`` older (the as-of join);
-* ``fix``: a kept fix;
-* ``braking``: a completed braking episode with the trip's running count and
-  mean length;
-* ``overspeed``: a closed speeding run, emitted when a sample ends it or when
-  the trip has been idle for ``trip_idle`` of event time.
-
-The last sample, the last fix and the braking figures of a trip are kept
-however long it pauses. ``trip_idle`` (default 7 days of event time) only
-decides when an open speeding run counts as closed.
-
-Rows of one trip and instant keep the greatest on the remaining columns, as
-in the batch jobs, so the final output equals the batch result whenever no
-row arrives later than the watermark delay. A later row is still used if its
-trip has not yet finalized anything after it; once rows after it are final
-(emitted), it is left out, so every emitted row is emitted once and never
-revised.
+"""Ordered measures of trips on a stream, batch by batch.
+
+The first stage (:mod:`roadlens.streaming.finalize`) hands over rows that are
+final: no earlier row of their trip can follow. :func:`advance` continues every
+trip of such a batch from what was carried over from the batches before it: the
+last sample, the last fix, an open speeding run and the braking figures.
+
+What is carried of a trip stands on its timeline as one more sample, in front of
+the new ones. An open run or braking episode counts there with all that it has
+gathered. So the batch jobs' operators do the work, which cut a trip into minutes
+that run in parallel and are then stitched together, and the default trip id,
+which many units share, is spread over all tasks.
+
+Rows of a batch come out as events, tagged by ``out_kind``:
+
+* ``sample``: a can sample with its previous sample's values and the road data of
+  its latest fix at most ``tolerance`` older (the as-of join);
+* ``fix``: a fix;
+* ``braking``: the running count and mean length of a trip's braking episodes, if
+  some ended in this batch;
+* ``overspeed``: a closed speeding run, which a sample has ended or which the trip
+  has not continued for ``trip_idle`` of event time.
+
+The last sample, the last fix and the braking figures of a trip are kept however
+long it pauses. A row that comes before what its trip has already passed on is left
+out, so every row passed on is never revised.
 """
 
 from __future__ import annotations
 
-import pickle
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from roadlens.functions.timecols import seconds_between
+from roadlens.operators.asof import aligned_timeline
+from roadlens.operators.timeline import mark_runs, scan_many
+from roadlens.plans.road import excess, over_limit
 from roadlens.schemas import CAN_COLUMNS, CAN_SCHEMA, FCDS_SCHEMA, ROAD_COLUMNS, TRIP, TS
 
-# Shipped with the task by value, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 #: Watermark delay: rows up to 36 hours late are used, that instant included.
 LATENESS = "36 hours 1 millisecond"
 KIND = "_kind"
@@ -57,12 +49,8 @@ ROAD_IN = [f"r_{c}" for c in ROAD_COLUMNS]
 
 PREV_FIELDS = ["gx", "gy", "dashboard_speed", "ecozone", "steering_angle", "brake"]
 
-OUT_FIELDS: list[T.StructField] = (
-    [
-        T.StructField("out_kind", T.StringType()),
-        T.StructField(TRIP, T.StringType()),
-        T.StructField("ts_us", T.LongType()),
-    ]
+OUT_SCHEMA = T.StructType(
+    [T.StructField("out_kind", T.StringType()), T.StructField(TRIP, T.StringType()), T.StructField("ts_us", T.LongType())]
     + [T.StructField(c, CAN_SCHEMA[c].dataType) for c in CAN_REST]
     + [T.StructField("road_us", T.LongType())]
     + [T.StructField(c, FCDS_SCHEMA[c].dataType) for c in ROAD_COLUMNS]
@@ -76,10 +64,27 @@ OUT_FIELDS: list[T.StructField] = (
         T.StructField("avg_seconds", T.DoubleType()),
     ]
 )
-OUT_SCHEMA = T.StructType(OUT_FIELDS)
-STATE_SCHEMA = T.StructType([T.StructField("blob", T.BinaryType())])
-
-_PANDAS_TYPES = {"long": "Int64", "integer": "Int32", "double": "float64", "string": "object"}
+RUN = T.StructType([
+    T.StructField("start", T.TimestampType()),
+    T.StructField("end", T.TimestampType()),
+    T.StructField("samples", T.LongType()),
+    T.StructField("max_excess", T.DoubleType()),
+])
+BRAKE = T.StructType([
+    T.StructField("start", T.TimestampType()),
+    T.StructField("episodes", T.LongType()),
+    T.StructField("seconds", T.DoubleType()),
+])
+#: What is carried from batch to batch, one row for each trip. ``idle`` marks a run
+#: that has been passed on because its trip paused.
+CARRIED_SCHEMA = T.StructType([
+    T.StructField(TRIP, T.StringType()),
+    T.StructField("sample", T.StructType([CAN_SCHEMA[c] for c in (TS, *CAN_REST)])),
+    T.StructField("fix", T.StructType([FCDS_SCHEMA[c] for c in (TS, *ROAD_COLUMNS)])),
+    T.StructField("run", RUN),
+    T.StructField("brake", BRAKE),
+    T.StructField("idle", T.BooleanType()),
+])
 
 
 def unify(can: DataFrame, fcds: DataFrame | None) -> DataFrame:
@@ -103,184 +108,110 @@ def unify(can: DataFrame, fcds: DataFrame | None) -> DataFrame:
     return both.withColumn(US, F.unix_micros(TS))
 
 
-def _greatest_per_instant(df: pd.DataFrame, cols: list[str]) -> pd.DataFrame:
-    if df.empty:
-        return df
-    df = df.sort_values([US, *cols], na_position="first", kind="mergesort")
-    return df.drop_duplicates(subset=[US], keep="last")
-
-
-def _new_state() -> dict:
-    return {
-        "buffer": None,
-        "final_upto": None,
-        "last_can": None,
-        "last_fix": None,
-        "brake_start": None,
-        "brake_n": 0,
-        "brake_total": 0.0,
-        "run": None,
-        "last_us": None,
-    }
-
-
-def make_processor(tolerance_us: int, trip_idle_us: int):
-    """The function given to ``applyInPandasWithState``."""
-    out_names = [f.name for f in OUT_FIELDS]
-    out_types = {f.name: _PANDAS_TYPES.get(f.dataType.typeName(), "object") for f in OUT_FIELDS}
-
-    def emit_frame(rows: list[dict]) -> pd.DataFrame:
-        frame = pd.DataFrame(rows, columns=out_names)
-        return frame.astype(out_types)
-
-    def process(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        trip = key[0]
-        st = pickle.loads(state.get[0]) if state.exists else _new_state()
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        incoming = [f for f in frames if not f.empty]
-        buf = st["buffer"]
-        if incoming:
-            new = pd.concat(incoming, ignore_index=True).drop(columns=[TRIP, TS], errors="ignore")
-            if st["final_upto"] is not None:
-                new = new[new[US] >= st["final_upto"]]
-            buf = new if buf is None else pd.concat([buf, new], ignore_index=True)
-        rows: list[dict] = []
-        if buf is not None and not buf.empty:
-            ready = buf[buf[US] < wm_us]
-            buf = buf[buf[US] >= wm_us]
-            if not ready.empty:
-                st["final_upto"] = wm_us
-                _run(trip, ready, st, rows, tolerance_us)
-        st["buffer"] = buf if buf is not None and not buf.empty else None
-        if st["run"] is not None and st["buffer"] is None and st["last_us"] + trip_idle_us < wm_us:
-            rows.append(_run_row(trip, st["run"]))
-            st["run"] = None
-        state.update((pickle.dumps(st),))
-        if st["buffer"] is not None:
-            state.setTimeoutTimestamp(max(int(st["buffer"][US].min() // 1000), state.getCurrentWatermarkMs()))
-        elif st["run"] is not None:
-            state.setTimeoutTimestamp(max(int((st["last_us"] + trip_idle_us) // 1000), state.getCurrentWatermarkMs()))
-        if rows:
-            yield emit_frame(rows)
-
-    return process
-
-
-def _run_row(trip: str, run: dict) -> dict:
-    return {
-        "out_kind": "overspeed", TRIP: trip, "ts_us": run["start"], "end_us": run["end"],
-        "samples": run["n"], "max_excess": run["max"],
-    }
-
-
-def _run(trip: str, ready: pd.DataFrame, st: dict, rows: list[dict], tolerance_us: int) -> None:
-    cans = _greatest_per_instant(ready[ready[KIND] == 1], CAN_REST)
-    fixes = _greatest_per_instant(ready[ready[KIND] == 0], ROAD_IN)
-    events = pd.concat([fixes, cans], ignore_index=True).sort_values([US, KIND], kind="mergesort")
-    for rec in events.to_dict("records"):
-        us = int(rec[US])
-        if rec[KIND] == 0:
-            fix = {c: _clean(rec[f"r_{c}"]) for c in ROAD_COLUMNS}
-            fix["road_us"] = us
-            st["last_fix"] = fix
-            out = {"out_kind": "fix", TRIP: trip, "ts_us": us}
-            out.update(fix)
-            rows.append(out)
-            continue
-        sample = {c: _clean(rec[c]) for c in CAN_REST}
-        prev = st["last_can"]
-        fix = st["last_fix"]
-        road = fix if fix is not None and us - fix["road_us"] <= tolerance_us else None
-        out = {"out_kind": "sample", TRIP: trip, "ts_us": us}
-        out.update(sample)
-        if road is not None:
-            out.update(road)
-        if prev is not None:
-            out["prev_us"] = prev["us"]
-            for c in PREV_FIELDS:
-                out[f"prev_{c}"] = prev[c]
-        rows.append(out)
-
-        brake = sample["brake"]
-        if st["brake_start"] is not None and brake == 0:
-            st["brake_n"] += 1
-            st["brake_total"] += (us - st["brake_start"]) / 1_000_000
-            st["brake_start"] = None
-            rows.append({
-                "out_kind": "braking", TRIP: trip, "ts_us": us,
-                "episodes": st["brake_n"], "avg_seconds": st["brake_total"] / st["brake_n"],
-            })
-        if brake is not None and brake > 0 and (prev is None or prev["brake"] == 0):
-            st["brake_start"] = us
-
-        speed = sample["dashboard_speed"]
-        limit = road["speedLimit"] if road is not None else None
-        over = limit is not None and limit > 0 and speed is not None and speed > 100 * limit
-        if over:
-            excess = (speed - 100 * limit) / 100
-            run = st["run"]
-            if run is None:
-                st["run"] = {"start": us, "end": us, "n": 1, "max": excess}
-            else:
-                run["end"] = us
-                run["n"] += 1
-                run["max"] = max(run["max"], excess)
-        elif st["run"] is not None:
-            rows.append(_run_row(trip, st["run"]))
-            st["run"] = None
-
-        st["last_can"] = {"us": us, **{c: sample[c] for c in PREV_FIELDS}}
-        st["last_us"] = us
-
-
-def _clean(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        return v
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def trip_events(
-    can: DataFrame,
-    fcds: DataFrame | None,
-    lateness: str = LATENESS,
-    tolerance_seconds: float = 5.0,
-    trip_idle_seconds: float = 7 * 24 * 3600,
-) -> DataFrame:
-    """Run the per-trip processor over the two (streaming) sample frames.
-
-    Single-query form: the trip's pending rows wait in its own state. For
-    large fleets use :func:`trip_events_from_final` behind the hour-spread
-    first stage of :mod:`roadlens.streaming.finalize`.
+def advance(
+    final: DataFrame, carried: DataFrame, kept: Callable[[DataFrame], DataFrame], tolerance_seconds: float = 5.0
+) -> tuple[DataFrame, DataFrame]:
+    """Continue trips with one batch of final rows (in the form of :func:`unify`).
+
+    Returns the batch's events and what to carry on instead of ``carried``. Both
+    come from the batch's aligned rows, which ``kept`` writes and reads back, so
+    that they are worked out once and plans stay small.
     """
-    can = can.withWatermark(TS, lateness)
-    if fcds is not None:
-        fcds = fcds.withWatermark(TS, lateness)
-    return _process(unify(can, fcds), tolerance_seconds, trip_idle_seconds)
+    passed = carried.select(TRIP, F.greatest("sample.timestamp", "fix.timestamp").alias("_passed"))
+    new = final.join(passed, TRIP, "left").where(F.col("_passed").isNull() | (F.col(TS) > F.col("_passed")))
+    going_on = carried.join(new.select(TRIP).distinct(), TRIP, "left_semi")
+    resting = carried.join(new.select(TRIP).distinct(), TRIP, "left_anti")
+    run = F.when(~F.coalesce("idle", F.lit(False)), F.col("run"))
+    before = F.struct(run.alias("run"), "brake").alias("before")
+    before_type = going_on.select(before).schema["before"].dataType
+
+    samples = new.where(F.col(KIND) == 1).select(*CAN_COLUMNS, F.lit(None).cast(before_type).alias("before"))
+    last_samples = going_on.where(F.col("sample").isNotNull()).select(TRIP, "sample.*", before)
+    fixes = new.where(F.col(KIND) == 0).select(TRIP, TS, *[F.col(f"r_{c}").alias(c) for c in ROAD_COLUMNS])
+    last_fixes = going_on.where(F.col("fix").isNotNull()).select(TRIP, "fix.*")
+    every_fix = fixes.unionByName(last_fixes)
+    tl = aligned_timeline(
+        samples.unionByName(last_samples), every_fix, tolerance_seconds, prev_cols=PREV_FIELDS, more_cols=("before",)
+    )
+    later = {"_next": F.col(TS), "_released": F.when(F.col("brake") == 0, F.col(TS))}
+    tl = scan_many(tl, later, how="last", include_current=False, reverse=True)
+    old = F.col("before").isNotNull()
+    tl = mark_runs(tl, F.when(old, F.col("before.run").isNotNull()).otherwise(over_limit()))
+    rows = kept(tl.df)
+
+    runs = rows.where(F.col("run_id").isNotNull()).groupBy(TRIP, "run_id").agg(
+        F.struct(
+            F.min(F.coalesce("before.run.start", TS)).alias("start"),
+            F.max(TS).alias("end"),
+            F.sum(F.coalesce("before.run.samples", F.lit(1))).alias("samples"),
+            F.max(F.coalesce("before.run.max_excess", excess())).alias("max_excess"),
+        ).alias("run"),
+        F.bool_or(F.col("_next").isNull()).alias("open"),
+    )
+    pressed = (F.col("brake") > 0) & (F.col("prev").isNull() | (F.col("prev.brake") == 0))
+    pressed_at = F.when(old, F.col("before.brake.start")).when(pressed, F.col(TS))
+    length = seconds_between(F.col("_released"), pressed_at)
+    trips = rows.groupBy(TRIP).agg(
+        F.max(F.struct(TS, *CAN_REST)).alias("sample"),
+        F.max(F.when(F.col("_released").isNull(), pressed_at)).alias("start"),
+        (F.count(length) + F.coalesce(F.max("before.brake.episodes"), F.lit(0))).alias("episodes"),
+        (F.coalesce(F.sum(length), F.lit(0.0)) + F.coalesce(F.max("before.brake.seconds"), F.lit(0.0))).alias("seconds"),
+        F.max(F.when(length.isNotNull(), F.col("_released"))).alias("updated"),
+    )
+
+    parts = [
+        trips.select(TRIP, "sample", F.struct("start", "episodes", "seconds").alias("brake")),
+        every_fix.groupBy(TRIP).agg(F.max(F.struct(TS, *ROAD_COLUMNS)).alias("fix")),
+        runs.where("open").select(TRIP, "run"),
+        going_on.select(TRIP, "sample"),
+    ]
+    latest = parts[0]
+    for part in parts[1:]:
+        latest = latest.unionByName(part, allowMissingColumns=True)
+    latest = latest.groupBy(TRIP).agg(*[F.max(c).alias(c) for c in ("sample", "fix", "run", "brake")])
+    carry_on = resting.unionByName(latest.withColumn("idle", F.lit(False)))
+
+    us = lambda c: F.unix_micros(c)
+    events = [
+        rows.where(~old).select(
+            F.lit("sample").alias("out_kind"), TRIP, us(TS).alias("ts_us"), *CAN_REST, us("road_timestamp").alias("road_us"),
+            *ROAD_COLUMNS, us("prev.timestamp").alias("prev_us"), *[F.col(f"prev.{c}").alias(f"prev_{c}") for c in PREV_FIELDS],
+        ),
+        fixes.select(F.lit("fix").alias("out_kind"), TRIP, us(TS).alias("ts_us"), *ROAD_COLUMNS, us(TS).alias("road_us")),
+        trips.where(F.col("updated").isNotNull()).select(
+            F.lit("braking").alias("out_kind"), TRIP, us("updated").alias("ts_us"), "episodes",
+            (F.col("seconds") / F.col("episodes")).alias("avg_seconds"),
+        ),
+        closed_runs(runs.where(~F.col("open"))),
+    ]
+    return _as_events(events), carry_on
 
 
-def trip_events_from_final(
-    final: DataFrame, tolerance_seconds: float = 5.0, trip_idle_seconds: float = 7 * 24 * 3600
-) -> DataFrame:
-    """Run the per-trip processor over rows that are already final (see
-    :func:`roadlens.streaming.finalize.read_final`). Its watermark has no
-    delay, so a trip holds at most the rows of the latest batch."""
-    return _process(final, tolerance_seconds, trip_idle_seconds)
+def _as_events(parts: list[DataFrame]) -> DataFrame:
+    whole = parts[0].sparkSession.createDataFrame([], OUT_SCHEMA)
+    for part in parts:
+        whole = whole.unionByName(part, allowMissingColumns=True)
+    return whole
 
 
-def _process(both: DataFrame, tolerance_seconds: float, trip_idle_seconds: float) -> DataFrame:
-    fn = make_processor(int(tolerance_seconds * 1_000_000), int(trip_idle_seconds * 1_000_000))
-    return both.groupBy(TRIP).applyInPandasWithState(
-        fn, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+def closed_runs(runs: DataFrame) -> DataFrame:
+    """Speeding runs as events."""
+    return runs.select(
+        F.lit("overspeed").alias("out_kind"), TRIP, F.unix_micros("run.start").alias("ts_us"), F.unix_micros("run.end").alias("end_us"),
+        "run.samples", "run.max_excess",
     )
 
 
+def paused(carried: DataFrame, until: int | None, trip_idle_seconds: float = 7 * 24 * 3600) -> DataFrame:
+    """``carried`` with ``idle`` set for trips whose open run has not gone on for
+    ``trip_idle_seconds`` at ``until`` (epoch microseconds), when nothing earlier
+    can arrive any more."""
+    if until is None:
+        return carried
+    since = F.unix_micros("sample.timestamp") + F.lit(int(trip_idle_seconds * 1_000_000))
+    return carried.withColumn("idle", F.coalesce("idle", F.lit(False)) | (F.col("run").isNotNull() & (since <= F.lit(until))))
+
+
 # ------------------------------------------------------- views of the events
 
 
