@@ -42,8 +42,10 @@ RESULT_TABLES = [
 ]
 
 
-def result_tables(spark: SparkSession, can: DataFrame, fcds: DataFrame) -> dict[str, DataFrame]:
-    """The fifteen result tables as DataFrames over shared, materialized inputs."""
+def trip_tables(can: DataFrame, fcds: DataFrame) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """The tables whose rows depend on their own trip only, over shared,
+    materialized inputs; and two of those inputs: the samples aligned to road data
+    and the scored samples."""
     kept = can_timeline(can)
     kept = kept.with_df(stored(kept.df.select(TRIP, TS, BUCKET, "brake", *kinematics.KINEMATIC_INPUTS), "kept"))
     kin = stored(kinematics.kinematics_from(kept), "kinematics")
@@ -51,9 +53,7 @@ def result_tables(spark: SparkSession, can: DataFrame, fcds: DataFrame) -> dict[
     road_cols = ["road_timestamp", "functionalRoadClass", "speedLimit"]
     tl = tl.with_df(stored(tl.df.select(TRIP, TS, BUCKET, "dashboard_speed", "prev", *road_cols), "aligned"))
     scored = stored(safety.scored_from(tl), "scored")
-    limits = stored(safety.thresholds_from(scored), "thresholds")
-    diffs = safety.differences_from(scored, limits)
-    return {
+    tables = {
         "speed": history.speed_rows(can),
         "lateral_jerk": kin.select(TS, TRIP, "lateral_jerk"),
         "longitudinal_jerk": kin.select(TS, TRIP, "longitudinal_jerk"),
@@ -63,12 +63,22 @@ def result_tables(spark: SparkSession, can: DataFrame, fcds: DataFrame) -> dict[
         "steering_angle_variation": kin.select(TS, TRIP, F.col("steering_variation").alias("variation")),
         "moving_average": kinematics.moving_average_from(kept),
         "average_braking_time": kinematics.average_braking_time_from(kept),
-        "stats_road_type": road.stats_road_type_from(tl.df.drop(BUCKET, "prev")),
+        "delta_speed_limit": road.delta_speed_limit_from(tl.df),
+        "overspeeding": road.overspeeding_from(tl),
+    }
+    return tables, tl.df.drop(BUCKET, "prev"), scored
+
+
+def result_tables(spark: SparkSession, can: DataFrame, fcds: DataFrame) -> dict[str, DataFrame]:
+    """The fifteen result tables as DataFrames over shared, materialized inputs."""
+    tables, aligned, scored = trip_tables(can, fcds)
+    limits = stored(safety.thresholds_from(scored), "thresholds")
+    diffs = safety.differences_from(scored, limits)
+    return tables | {
+        "stats_road_type": road.stats_road_type_from(aligned),
         "thresholds": limits,
         "differences": diffs,
         "is_safe": safety.is_safe_from(diffs),
-        "delta_speed_limit": road.delta_speed_limit_from(tl.df),
-        "overspeeding": road.overspeeding_from(tl),
     }
 
 
