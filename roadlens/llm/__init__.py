@@ -4,8 +4,8 @@ One module per operator. Operators take DataFrames and column names and
 return DataFrames; the ``*_query(spark, folder)`` functions beside them apply
 an operator to the stored tables of a folder.
 
-Python code that runs in tasks is shipped with them, so executors need no
-copy of this package.
+Functions that run in tasks are shipped with them. Models that tasks share are
+objects of this package, so executors need it on their path (``--py-files``).
 """
 
 import sys

@@ -91,11 +91,10 @@ class LanguageModel:
             self.remembered[word] = bits
         return bits
 
-    def code_lengths(self, text: str) -> np.ndarray:
+    def code_lengths(self, words: list[bytes]) -> np.ndarray:
         """Bits for each passage of ``PASSAGE`` words under each language."""
         known, word = self.remembered.get, self._word
-        words = b"".join([known(w) or word(w) for w in words_of(text)])
-        bits = np.frombuffer(words).reshape(-1, len(self.languages))
+        bits = np.frombuffer(b"".join([known(w) or word(w) for w in words])).reshape(-1, len(self.languages))
         return np.add.reduceat(bits, np.arange(0, len(bits), PASSAGE), axis=0)
 
     def predict(self, text: str | None) -> tuple[str, float, float | None]:
@@ -108,8 +107,9 @@ class LanguageModel:
         without any letter."""
         if not text or not self.languages or not LETTER.search(text):
             return UNDETERMINED, 0.0, None
-        bits = self.code_lengths(text)
-        length = float(bits.min(axis=1).sum()) / sum(len(word) + 1 for word in words_of(text))
+        words = words_of(text)
+        bits = self.code_lengths(words)
+        length = float(bits.min(axis=1).sum()) / (len(b" ".join(words)) + 1)
         likely = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000))
         shares = (likely / likely.sum(axis=1, keepdims=True)).mean(axis=0)
         best = int(shares.argmax())
