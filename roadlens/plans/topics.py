@@ -35,7 +35,7 @@ def late_messages(wire: DataFrame) -> DataFrame:
     so the default trip id is spread over many tasks.
     """
     arrivals = wire.select("value", "partition", "offset", F.col("timestamp").alias("_arrival"))
-    decoded = decode_wire(arrivals, "can", passthrough=["_arrival"])
+    decoded = decode_wire(arrivals, "can", passthrough=["_arrival"], columns=[TRIP, TS])
     good = decoded.where(F.col("error").isNull()).select(TRIP, TS, "kafka_partition", "kafka_offset", "_arrival")
     tl = build_timeline(good, keys=(TRIP,), order=("_arrival", "kafka_partition", "kafka_offset"))
     tl = scan(tl, F.unix_micros(TS), "_seen", how="max", include_current=False)

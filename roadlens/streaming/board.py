@@ -69,7 +69,8 @@ def start_board_job(
     write to the same board."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_wire(batch, record).persist()
+        columns = CAN_COLUMNS if record == "can" else FCDS_COLUMNS
+        decoded = decode_wire(batch, record, columns=columns).persist()
         try:
             good = well_formed(decoded)
             write_batch(_sample_parts(good, live=True) if record == "can" else _fix_parts(good), board_path, batch_id)

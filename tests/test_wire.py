@@ -79,6 +79,16 @@ def test_round_trip_over_stored_records(spark, data_root, record):
     assert good > 0
 
 
+def test_chosen_fields_of_a_topic(spark, data_root):
+    wire = read_table(spark, f"{data_root}/odd", "can_wire")
+    place = ["kafka_partition", "kafka_offset", "error"]
+    some = decode_wire(wire, "can", columns=["dashboard_speed", "trip_id"])
+    assert some.columns == ["trip_id", "dashboard_speed", *place]
+    assert sorted(some.collect(), key=repr) == sorted(decode_wire(wire, "can").select(some.columns).collect(), key=repr)
+    with pytest.raises(ValueError, match="speed"):
+        decode_wire(wire, "can", columns=["speed"])
+
+
 def test_late_messages_match_plain_python(spark, data_root):
     folder = f"{data_root}/odd"
     wire = read_table(spark, folder, "can_wire").collect()
@@ -106,6 +116,11 @@ def test_late_messages_match_plain_python(spark, data_root):
     assert got == {k: v for k, v in stats.items()}
 
 
+def _text(column):
+    """Values that compare by what they are, odd doubles and far timestamps too."""
+    return repr(column.cast(pa.int64() if pa.types.is_timestamp(column.type) else column.type).to_pylist())
+
+
 def _both_ways(values, fields):
     """Fields and defects by the library and by the plain decoder."""
     columns, errors = decode_values(pa.array(values, pa.binary()), fields)
@@ -134,6 +149,13 @@ def test_damaged_records_give_the_same_defects_as_one_by_one(record, text):
     got, want = _both_ways(values, RECORDS[record])
     assert [repr(r) for r in got] == [repr(r) for r in want]
     assert {"truncated", "trailing_bytes", "bad_varint", "bad_utf8", None} <= {r[0] for r in got}
+    few = ["timestamp", RECORDS[record][-1][0]]
+    for chosen in ([], few):
+        columns, errors = decode_values(pa.array(values, pa.binary()), RECORDS[record], chosen)
+        whole, defects = decode_values(pa.array(values, pa.binary()), RECORDS[record])
+        assert errors == defects
+        at = [i for i, (name, _) in enumerate(RECORDS[record]) if name in chosen]
+        assert [_text(c) for c in columns] == [_text(whole[i]) for i in at]
     assert _both_ways([], RECORDS[record]) == ([], [])
     assert _both_ways([None], RECORDS[record])[0][0][0] == "null_value"
 
