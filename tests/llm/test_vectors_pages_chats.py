@@ -95,6 +95,27 @@ def test_scattered_pairs_over_many_shards(spark, monkeypatch):
     assert found_links(spark, table) == links_by_brute_force(table)
 
 
+def test_graph_alone_finds_groups_of_many_sizes(spark, monkeypatch):
+    def no_comparison(*_):
+        raise AssertionError("the graph fell short")
+
+    monkeypatch.setattr(embedding_dedup, "_linked", no_comparison)
+    monkeypatch.setattr(embedding_dedup, "SHARD", 300)
+    draw = np.random.default_rng(8)
+    middles = draw.normal(size=(40, 32)).repeat([1, 2, 3, 5, 8, 13, 60, 150] * 5, axis=0)
+    table = np.concatenate((middles + 0.1 * draw.normal(size=middles.shape), draw.normal(size=(1500, 32))))
+    found, real = np.array(found_links(spark, table)), np.array(links_by_brute_force(table))
+    assert (found <= real).all() and (found[real > 0] / real[real > 0]).mean() >= 0.99
+
+
+def test_lengths_and_missing_ids(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0, 0.0]), (3, [1.0, 0.1]), (None, [1.0, 0.0]), (4, [1.0]), (5, [1.0, 0.0, 0.1]), (None, None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = [tuple(r)[:4] for r in embedding_dedup.near_duplicate_vectors(table).collect()]
+    want = [(1, 1, 1, True), (2, 1, 2, True), (3, 1, 1, False), (4, 0, 4, True), (5, 1, 2, False), *[(None, 0, None, True)] * 2]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.9, 0.99])
 def test_shards_left_out_hold_no_links(threshold):
     draw = np.random.default_rng(7)
