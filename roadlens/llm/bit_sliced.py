@@ -26,15 +26,28 @@ from roadlens.llm.tables import table, written
 INDEX_ROWS, QUERY_ROWS = 16_384, 2_048
 #: Queries scored at once.
 TOGETHER = 16
-#: Largest component that takes part; with it, scores fit 64 bits.
-LARGEST = 2.0**18
+#: Components up to this size are handled as machine integers, larger ones as
+#: Python's, which have any length.
+NARROW = 2**26
+#: Range of the scores that are returned.
+LONG = -(2**63), 2**63 - 1
 
 
 def quantised(vector: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of every component, as double; null if the vector
-    or a component is null, not finite, or beyond ``LARGEST``."""
-    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) <= LARGEST))
-    return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    """``floor(scale * x)`` of every component, a whole number held as a double;
+    null if the vector or a component is null or not finite once scaled."""
+    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
+    usable = F.forall(scaled, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    # Doubles from 2**52 on are whole numbers, and too large for floor's result.
+    return F.when(usable, F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x)))
+
+
+def sortable(number: int) -> bytes:
+    """Bytes that sort as the whole numbers do, of any length."""
+    if number < 0:
+        return bytes(255 - byte for byte in sortable(~number))
+    size = -(-number.bit_length() // 8)
+    return (0x8000 + size).to_bytes(2, "big") + number.to_bytes(size, "big")
 
 
 class SlicedBlock:
@@ -47,15 +60,16 @@ class SlicedBlock:
         self.digits = max(1, (int(values.max(initial=0)) - self.low).bit_length())
         rows, self.size = values.shape
         self.words = -(-rows // 64)
-        digits = (values - self.low)[:, :, None] >> np.arange(self.digits) & 1
+        above = (values - self.low).T
         packed = np.zeros((self.size, self.digits, self.words * 8), np.uint8)
-        packed[:, :, : -(-rows // 8)] = np.packbits(digits.astype(np.uint8).transpose(1, 2, 0), axis=2, bitorder="little")
+        for digit in range(self.digits):
+            packed[:, digit, : -(-rows // 8)] = np.packbits((above >> digit & 1).astype(np.uint8), axis=1, bitorder="little")
         slices = packed.view(np.uint64).reshape(-1, self.words)
         # All slices, their complements, and an empty bitmap to fill up with.
         self.bitmaps = np.concatenate((slices, ~slices, np.zeros((1, self.words), np.uint64)))
         self.present = np.packbits(np.arange(self.words * 64) < rows, bitorder="little").view(np.uint64)
 
-    def scores(self, queries: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    def scores(self, queries: np.ndarray) -> tuple[list[np.ndarray], list[int]]:
         """Bit-sliced scores, the least significant slice first, each of shape
         (queries, words), and a constant for each query to add to them.
 
@@ -63,7 +77,7 @@ class SlicedBlock:
         0. A value times -1 is the value's complement less a constant, so only
         positive numbers are added."""
         by_place: dict[int, list[list[int]]] = {}
-        constants = queries.sum(axis=1) * self.low
+        constants = [sum(query) * self.low for query in queries.tolist()]
         top, complements = (1 << self.digits) - 1, self.size * self.digits
         for row, query in enumerate(queries.tolist()):
             for component, weight in enumerate(query):
@@ -121,20 +135,24 @@ class SlicedBlock:
         at, bit = np.nonzero(bits)
         return words[at] * 64 + bit
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, list[int]]]:
         """For each query its id and the ids and scores of its best rows."""
         for start in range(0, len(ids), TOGETHER):
             slices, constants = self.scores(queries[start : start + TOGETHER])
             for row, own_id in enumerate(ids[start : start + TOGETHER].tolist()):
                 at = self.best(slices, row, own_id, k)
-                bits = np.array([digit[row, at // 64] >> (at % 64).astype(np.uint64) & np.uint64(1) for digit in slices], np.int64)
-                scores = (bits.reshape(len(slices), -1) << np.arange(len(slices))[:, None]).sum(axis=0)
-                yield own_id, self.ids[at], scores + constants[row]
+                bits = np.array([digit[row, at // 64] >> (at % 64).astype(np.uint64) & np.uint64(1) for digit in slices], np.uint8)
+                numbers = np.packbits(bits.reshape(len(slices), len(at)).T, axis=1, bitorder="little")
+                yield own_id, self.ids[at], [int.from_bytes(n.tobytes(), "little") + constants[row] for n in numbers]
 
 
 def _matrix(lists: pa.Array, size: int) -> np.ndarray:
-    """Rows of integers, short ones filled up with zeros."""
-    return np.array([row + [0] * (size - len(row)) for row in lists.to_pylist()], np.int64).reshape(-1, size)
+    """Rows of whole numbers, short ones filled up with zeros."""
+    rows = [row + [0] * (size - len(row)) for row in lists.to_pylist()]
+    values = np.array(rows, np.float64).reshape(-1, size)
+    if np.abs(values).max(initial=0) <= NARROW:
+        return values.astype(np.int64)
+    return np.array([[int(x) for x in row] for row in rows], object).reshape(-1, size)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 5) -> DataFrame:
@@ -142,7 +160,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector
     row of ``queries``: ``query_id``, ``rank`` from 1, the row's id and
     ``score``. Fewer rows, if there are no more; ties go to the smaller id.
 
-    Both tables hold integer vectors. Rows with a null vector or id take no
+    Both tables hold vectors of whole numbers, of any size. Ranks are exact; a score
+    too large for a long is returned as the largest or smallest long. Rows with a null vector or id take no
     part, rows with the query's own id are left out, and a shorter vector
     counts as filled up with zeros. A repeated query is answered once; a
     repeated row of ``vectors`` can be found as often as it occurs.
@@ -171,7 +190,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector
                 numbers = np.arange(len(asked))
                 for number, (query, ids, scores) in zip(numbers, block.search(query_ids.to_numpy(), asked, k)):
                     same = np.full(len(ids), query), np.full(len(ids), hash(tuple(asked[number].tolist())))
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, (*same, ids, scores))], names=["query_id", "version", "id", "score"])
+                    place = pa.array([sortable(score) for score in scores], pa.binary())
+                    near = pa.array([min(max(score, LONG[0]), LONG[1]) for score in scores], pa.int64())
+                    columns = [*map(pa.array, (*same, ids)), near, place]
+                    yield pa.RecordBatch.from_arrays(columns, names=["query_id", "version", "id", "score", "place"])
 
     pairs = (
         blocks(vectors, index_blocks, "index", query_blocks, "query")
@@ -179,8 +201,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector
         .repartition(max(1, index_blocks * query_blocks), "index", "query")
         .select("index_ids", "index_rows", "query_ids", "query_rows")
     )
-    found = pairs.mapInArrow(search, "query_id bigint, version bigint, id bigint, score bigint")
-    place = F.row_number().over(Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "id"))
+    found = pairs.mapInArrow(search, "query_id bigint, version bigint, id bigint, score bigint, place binary")
+    place = F.row_number().over(Window.partitionBy("query_id", "version").orderBy(F.desc("place"), "id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(id_col), "score"
     )

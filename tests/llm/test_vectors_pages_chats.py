@@ -1,5 +1,6 @@
 """Vector search, URL rules and chat rendering against brute force."""
 
+import math
 import random
 
 import numpy as np
@@ -38,6 +39,23 @@ def test_top_k(spark):
     assert bit_sliced.top_k(whole.where("vec_id = 0"), whole.where("vec_id = 0")).count() == 0
 
 
+def test_top_k_of_huge_components(spark, monkeypatch):
+    monkeypatch.setattr(bit_sliced, "INDEX_ROWS", 20)  # some blocks with huge components, some without
+    draw = random.Random(4)
+    sizes = [1.0] * 12 + [2.0**19, 2.0**30, 2.0**45, 3.4e38]
+    rows = [(i, [draw.uniform(-1, 1) * draw.choice(sizes if i % 5 == 0 else [1.0]) for _ in range(4)]) for i in range(90)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    whole = table.select("vec_id", bit_sliced.quantised(F.col("embedding")).alias("embedding"))
+    got = sorted(map(tuple, bit_sliced.top_k(whole, whole.where("vec_id % 3 = 0"), k=6).collect()))
+    fine = {r.vec_id: [math.floor(256 * x) for x in r.embedding] for r in table.collect()}
+    want = []
+    for q in range(0, 90, 3):
+        scores = {i: sum(a * b for a, b in zip(fine[q], v)) for i, v in fine.items() if i != q}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:6]
+        want += [(q, rank, i, min(max(scores[i], -(2**63)), 2**63 - 1)) for rank, i in enumerate(best, 1)]
+    assert got == want and max(score for *_, score in got) == 2**63 - 1
+
+
 def test_near_duplicate_vectors(spark):
     rows, table = vectors(spark)
     got = {r.vec_id: r for r in embedding_dedup.near_duplicate_vectors(table).collect()}
