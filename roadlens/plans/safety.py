@@ -80,14 +80,17 @@ def differences(can: DataFrame, fcds: DataFrame, history: tuple[DataFrame, DataF
     return differences_from(scored, limits)
 
 
+def few_exceed(max_percent: float = 5.0) -> F.Column:
+    """Whether at most ``max_percent`` % of a trip's ``samples`` are ``exceeding``."""
+    return F.lit(100) * F.col("exceeding") <= F.lit(max_percent) * F.col("samples")
+
+
 def is_safe_from(diffs: DataFrame, max_percent: float = 5.0) -> DataFrame:
     g = diffs.groupBy(TRIP).agg(
         F.count(F.lit(1)).alias("samples"),
         F.count_if(F.col("difference") > 0).alias("exceeding"),
     )
-    return g.withColumn(
-        "is_safe", F.lit(100) * F.col("exceeding") <= F.lit(max_percent) * F.col("samples")
-    )
+    return g.withColumn("is_safe", few_exceed(max_percent))
 
 
 def is_safe(can: DataFrame, fcds: DataFrame, max_percent: float = 5.0) -> DataFrame:

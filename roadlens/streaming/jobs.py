@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.functions.units import kmh
+from roadlens.plans.safety import few_exceed
 from roadlens.schemas import CAN_COLUMNS, TRIP, TS
 from roadlens.streaming import finalize as F_
 from roadlens.streaming import trip_state as S
 from roadlens.streaming.batches import insert_batch, read_batches, read_carried, write_batch, write_carried
 
-#: The result tables that follow each trip in order. ``align_road`` and
-#: ``kinematics`` (all five changes in one table) can be chosen as well.
+#: The result tables that follow each trip in order. ``align_road``,
+#: ``kinematics`` (all five changes in one table) and ``is_safe`` (a verdict on each
+#: trip, kept up to date while it is under way) can be chosen as well.
 TRIP_TABLES = (
     "lateral_jerk",
     "longitudinal_jerk",
@@ -75,11 +77,12 @@ def start_trip_tables(
     ``jdbc_tables`` (table name -> :class:`roadlens.sinks.tables.JdbcTable`)
     also inserts each batch's rows into the result database, once each.
     ``limits`` (road_class, threshold) is a static table computed once from
-    history; it is needed for ``differences``.
+    history; it is needed for ``differences`` and ``is_safe``. In the database a
+    trip has one row of ``is_safe``, which newer verdicts replace.
     """
-    if "differences" in tables:
+    if {"differences", "is_safe"} & set(tables):
         if limits is None:
-            raise ValueError("differences needs the thresholds table")
+            raise ValueError("differences and is_safe need the thresholds table")
         # One row per road class, computed here and not again for every batch.
         limits = limits.sparkSession.createDataFrame(limits.collect(), limits.schema)
     views = {
@@ -97,6 +100,12 @@ def start_trip_tables(
         "differences": lambda b: S.difference_rows(b, limits),
     }
 
+    def verdicts(events: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        path = f"{checkpoint}/verdicts"
+        before = read_carried(batch, path, batch_id, S.COUNTED)
+        counts = write_carried(S.counted(before, S.difference_rows(events, limits)), path, batch_id)
+        return counts.where("changed").drop("changed").withColumn("is_safe", few_exceed())
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         before = read_carried(batch, f"{checkpoint}/carried", batch_id, S.CARRIED_SCHEMA)
@@ -107,10 +116,10 @@ def start_trip_tables(
             newly_idle = after.where("idle").join(before.where("idle").select(TRIP), TRIP, "left_anti")
             events = events.unionByName(S.closed_runs(newly_idle), allowMissingColumns=True)
             for name in tables:
-                found = views[name](events)
+                found = verdicts(events, batch, batch_id) if name == "is_safe" else views[name](events)
                 write_batch(found, f"{base_path}/{name}", batch_id)
                 if jdbc_tables and name in jdbc_tables:
-                    insert_batch(found, jdbc_tables[name], batch_id)
+                    insert_batch(found, jdbc_tables[name], batch_id, (TRIP,) if name == "is_safe" else ())
         finally:
             batch.unpersist()
 
@@ -128,10 +137,11 @@ def _change(measure: str, column: str | None = None):
 
 
 def read_result(spark: SparkSession, base_path: str, name: str) -> DataFrame:
-    """The rows of a streamed result table. ``average_braking_time`` is stored
-    as updates; its rows are the latest of each trip."""
+    """The rows of a streamed result table. ``average_braking_time`` and ``is_safe``
+    are stored as updates; their rows are the latest of each trip."""
     rows = read_batches(spark, f"{base_path}/{name}")
-    return S.latest_braking(rows) if name == "average_braking_time" else rows
+    latest = {"average_braking_time": S.latest_braking, "is_safe": S.latest_verdicts}
+    return latest[name](rows) if name in latest else rows
 
 
 def start_speed_table(samples: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

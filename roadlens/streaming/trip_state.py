@@ -38,6 +38,7 @@ from roadlens.functions.timecols import seconds_between
 from roadlens.operators.asof import aligned_timeline
 from roadlens.operators.timeline import mark_runs, scan_many
 from roadlens.plans.road import excess, over_limit
+from roadlens.plans.safety import few_exceed, is_safe_from
 from roadlens.schemas import CAN_COLUMNS, CAN_SCHEMA, FCDS_SCHEMA, ROAD_COLUMNS, TRIP, TS
 
 #: Watermark delay: rows up to 36 hours late are used, that instant included.
@@ -263,6 +264,30 @@ def difference_rows(events: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
+#: Counts behind a trip's safe-driving verdict, and whether the last batch changed them.
+COUNTED = T.StructType([
+    T.StructField(TRIP, T.StringType(), True),
+    T.StructField("samples", T.LongType(), True),
+    T.StructField("exceeding", T.LongType(), True),
+    T.StructField("changed", T.BooleanType(), True),
+])
+
+
+def counted(before: DataFrame, differences: DataFrame) -> DataFrame:
+    """The trips' counts ``before``, with those of new difference rows added."""
+    new = is_safe_from(differences).select(TRIP, "samples", "exceeding", F.lit(True).alias("changed"))
+    both = before.withColumn("changed", F.lit(False)).unionByName(new)
+    return both.groupBy(TRIP).agg(
+        F.sum("samples").alias("samples"), F.sum("exceeding").alias("exceeding"), F.bool_or("changed").alias("changed")
+    )
+
+
+def latest_verdicts(updates: DataFrame) -> DataFrame:
+    """Current verdict of each trip; its counts only grow."""
+    last = updates.groupBy(TRIP).agg(F.max(F.struct("samples", "exceeding")).alias("last")).select(TRIP, "last.*")
+    return last.withColumn("is_safe", few_exceed())
+
+
 def overspeed_rows(events: DataFrame) -> DataFrame:
     s = events.where(F.col("out_kind") == "overspeed")
     return s.select(
