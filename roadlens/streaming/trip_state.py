@@ -36,10 +36,12 @@ from pyspark.sql import types as T
 
 from roadlens.functions.timecols import seconds_between
 from roadlens.operators.asof import aligned_timeline
-from roadlens.operators.timeline import mark_runs, scan_many
+from roadlens.operators.timeline import scan_many
 from roadlens.plans.road import excess, over_limit
 from roadlens.plans.safety import few_exceed, is_safe_from
+from roadlens.plans.samples import fcds_timeline
 from roadlens.schemas import CAN_COLUMNS, CAN_SCHEMA, FCDS_SCHEMA, ROAD_COLUMNS, TRIP, TS
+from roadlens.streaming.batches import no_rows
 
 #: Watermark delay: rows up to 36 hours late are used, that instant included.
 LATENESS = "36 hours 1 millisecond"
@@ -80,7 +82,7 @@ BRAKE = T.StructType([
 #: that has been passed on because its trip paused.
 CARRIED_SCHEMA = T.StructType([
     T.StructField(TRIP, T.StringType()),
-    T.StructField("sample", T.StructType([CAN_SCHEMA[c] for c in (TS, *CAN_REST)])),
+    T.StructField("sample", T.StructType([CAN_SCHEMA[c] for c in (TS, *PREV_FIELDS)])),
     T.StructField("fix", T.StructType([FCDS_SCHEMA[c] for c in (TS, *ROAD_COLUMNS)])),
     T.StructField("run", RUN),
     T.StructField("brake", BRAKE),
@@ -115,8 +117,9 @@ def advance(
     """Continue trips with one batch of final rows (in the form of :func:`unify`).
 
     Returns the batch's events and what to carry on instead of ``carried``. Both
-    come from the batch's aligned rows, which ``kept`` writes and reads back, so
-    that they are worked out once and plans stay small.
+    come from the batch's aligned rows and from the runs and episodes in them.
+    ``kept`` writes each of these and reads it back, so that they are worked out
+    once and plans stay small.
     """
     passed = carried.select(TRIP, F.greatest("sample.timestamp", "fix.timestamp").alias("_passed"))
     new = final.join(passed, TRIP, "left").where(F.col("_passed").isNull() | (F.col(TS) > F.col("_passed")))
@@ -132,36 +135,46 @@ def advance(
     last_fixes = going_on.where(F.col("fix").isNotNull()).select(TRIP, "fix.*")
     every_fix = fixes.unionByName(last_fixes)
     tl = aligned_timeline(
-        samples.unionByName(last_samples), every_fix, tolerance_seconds, prev_cols=PREV_FIELDS, more_cols=("before",)
+        samples.unionByName(last_samples, allowMissingColumns=True), every_fix, tolerance_seconds, prev_cols=PREV_FIELDS, more_cols=("before",)
     )
-    later = {"_next": F.col(TS), "_released": F.when(F.col("brake") == 0, F.col(TS))}
-    tl = scan_many(tl, later, how="last", include_current=False, reverse=True)
-    old = F.col("before").isNotNull()
-    tl = mark_runs(tl, F.when(old, F.col("before.run").isNotNull()).otherwise(over_limit()))
     rows = kept(tl.df)
 
-    runs = rows.where(F.col("run_id").isNotNull()).groupBy(TRIP, "run_id").agg(
+    # A speeding run is numbered by the samples outside any run up to it, and a braking
+    # episode, with the sample that ends it, by the samples without braking before it.
+    old = F.col("before").isNotNull()
+    speeding = F.coalesce(F.when(old, F.col("before.run").isNotNull()).otherwise(over_limit()), F.lit(False))
+    free = F.coalesce(F.col("brake") == 0, F.lit(False))
+    numbers = {"_run": (~speeding).cast("long"), "_free": free.cast("long")}
+    marked = scan_many(tl.with_df(rows), numbers, how="sum").df
+
+    last = kept(rows.groupBy(TRIP).agg(F.max(F.struct(TS, *PREV_FIELDS)).alias("sample")))
+    runs = marked.where(speeding).groupBy(TRIP, "_run").agg(
         F.struct(
             F.min(F.coalesce("before.run.start", TS)).alias("start"),
             F.max(TS).alias("end"),
             F.sum(F.coalesce("before.run.samples", F.lit(1))).alias("samples"),
             F.max(F.coalesce("before.run.max_excess", excess())).alias("max_excess"),
         ).alias("run"),
-        F.bool_or(F.col("_next").isNull()).alias("open"),
     )
-    pressed = (F.col("brake") > 0) & (F.col("prev").isNull() | (F.col("prev.brake") == 0))
+    runs = kept(runs.join(last, TRIP).select(TRIP, "run", (F.col("run.end") == F.col("sample.timestamp")).alias("open")))
+
+    after_free = F.coalesce(F.col("prev.brake") == 0, F.lit(False))
+    pressed = (F.col("brake") > 0) & (F.col("prev").isNull() | after_free)
     pressed_at = F.when(old, F.col("before.brake.start")).when(pressed, F.col(TS))
-    length = seconds_between(F.col("_released"), pressed_at)
-    trips = rows.groupBy(TRIP).agg(
-        F.max(F.struct(TS, *CAN_REST)).alias("sample"),
-        F.max(F.when(F.col("_released").isNull(), pressed_at)).alias("start"),
-        (F.count(length) + F.coalesce(F.max("before.brake.episodes"), F.lit(0))).alias("episodes"),
-        (F.coalesce(F.sum(length), F.lit(0.0)) + F.coalesce(F.max("before.brake.seconds"), F.lit(0.0))).alias("seconds"),
-        F.max(F.when(length.isNotNull(), F.col("_released"))).alias("updated"),
+    episodes = marked.where(old | pressed | (free & ~after_free)).groupBy(TRIP, F.col("_free") - free.cast("long")).agg(
+        F.max(pressed_at).alias("start"), F.max(F.when(free, F.col(TS))).alias("end"), F.max("before.brake").alias("earlier")
     )
+    length = seconds_between("end", "start")
+    braking = kept(episodes.groupBy(TRIP).agg(
+        F.max(F.when(F.col("end").isNull(), F.col("start"))).alias("start"),
+        (F.count(length) + F.coalesce(F.max("earlier.episodes"), F.lit(0))).alias("episodes"),
+        (F.coalesce(F.sum(length), F.lit(0.0)) + F.coalesce(F.max("earlier.seconds"), F.lit(0.0))).alias("seconds"),
+        F.max(F.when(length.isNotNull(), F.col("end"))).alias("updated"),
+    ))
 
     parts = [
-        trips.select(TRIP, "sample", F.struct("start", "episodes", "seconds").alias("brake")),
+        last,
+        braking.select(TRIP, F.struct("start", "episodes", "seconds").alias("brake")),
         every_fix.groupBy(TRIP).agg(F.max(F.struct(TS, *ROAD_COLUMNS)).alias("fix")),
         runs.where("open").select(TRIP, "run"),
         going_on.select(TRIP, "sample"),
@@ -178,8 +191,8 @@ def advance(
             F.lit("sample").alias("out_kind"), TRIP, us(TS).alias("ts_us"), *CAN_REST, us("road_timestamp").alias("road_us"),
             *ROAD_COLUMNS, us("prev.timestamp").alias("prev_us"), *[F.col(f"prev.{c}").alias(f"prev_{c}") for c in PREV_FIELDS],
         ),
-        fixes.select(F.lit("fix").alias("out_kind"), TRIP, us(TS).alias("ts_us"), *ROAD_COLUMNS, us(TS).alias("road_us")),
-        trips.where(F.col("updated").isNotNull()).select(
+        fcds_timeline(fixes).df.select(F.lit("fix").alias("out_kind"), TRIP, us(TS).alias("ts_us"), *ROAD_COLUMNS, us(TS).alias("road_us")),
+        braking.where(F.col("updated").isNotNull()).select(
             F.lit("braking").alias("out_kind"), TRIP, us("updated").alias("ts_us"), "episodes",
             (F.col("seconds") / F.col("episodes")).alias("avg_seconds"),
         ),
@@ -189,7 +202,7 @@ def advance(
 
 
 def _as_events(parts: list[DataFrame]) -> DataFrame:
-    whole = parts[0].sparkSession.createDataFrame([], OUT_SCHEMA)
+    whole = no_rows(parts[0].sparkSession, OUT_SCHEMA)
     for part in parts:
         whole = whole.unionByName(part, allowMissingColumns=True)
     return whole
