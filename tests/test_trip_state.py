@@ -63,3 +63,24 @@ def test_rows_behind_their_trip_are_left_out(spark):
     _, carried = S.advance(batch(1, 5), spark.createDataFrame([], S.CARRIED_SCHEMA), kept)
     events, _ = S.advance(batch(3, 6), kept(carried), kept)
     assert [(r.ts_us - r.prev_us) / 1e6 for r in events.where("out_kind = 'sample'").collect()] == [1.0]
+
+
+def test_progress_comes_with_the_aligned_rows_and_closes_paused_runs(spark, data_root):
+    folder = f"{data_root}/odd"
+    final = S.unify(can_samples(spark, folder), fcds_samples(spark, folder))
+    late = F.timestamp_micros(F.lit(int(dt.datetime(2100, 1, 1).timestamp() * 1_000_000)))
+    mark = final.limit(1).select(
+        F.lit(S.PROGRESS_TRIP).alias("trip_id"), late.alias("timestamp"), F.lit(-1).alias(S.KIND),
+        *[F.lit(None).cast(final.schema[c].dataType).alias(c) for c in final.columns[3:-1]], F.unix_micros(late).alias(S.US))
+    aligned = []
+
+    def kept(df):
+        aligned.append(df.columns)
+        return stored(df, "aligned")
+
+    events, carried = S.advance(final.unionByName(mark), spark.createDataFrame([], S.CARRIED_SCHEMA), kept, columns=S.MEASURED)
+    # Only measured columns are stored; runs that are still open are idle at the progress row.
+    assert {"speedLimit", "gx"} <= set(aligned[0]) and not {"voltage", "linkid"} & set(aligned[0])
+    open_runs = carried.where("run IS NOT NULL")
+    assert open_runs.count() and not open_runs.where("NOT idle").count()
+    assert not events.where(F.col("trip_id") == S.PROGRESS_TRIP).count()
