@@ -50,7 +50,7 @@ US = "_us"
 # Trip id of progress rows; no unit sends it (it is not a UUID or a path).
 PROGRESS_TRIP = "\u0000progress"
 CAN_REST = CAN_COLUMNS[2:]
-ROAD_IN = [f"r_{c}" for c in ROAD_COLUMNS]
+SAMPLE, FIX = "_sample", "_fix"
 
 PREV_FIELDS = ["gx", "gy", "dashboard_speed", "ecozone", "steering_angle", "brake"]
 #: The can and road columns behind all measures; only whole aligned rows need more.
@@ -95,23 +95,15 @@ CARRIED_SCHEMA = T.StructType([
 
 
 def unify(can: DataFrame, fcds: DataFrame | None) -> DataFrame:
-    """Both streams as one: trip, instant in microseconds, kind (0 fix,
-    1 sample), sample columns and road columns (prefixed ``r_``)."""
-    can_part = can.select(
-        TRIP,
-        TS,
-        F.lit(1).alias(KIND),
-        *[F.col(c) for c in CAN_REST],
-        *[F.lit(None).cast(FCDS_SCHEMA[c].dataType).alias(f"r_{c}") for c in ROAD_COLUMNS],
-    )
-    fix_part = None if fcds is None else fcds.select(
-        TRIP,
-        TS,
-        F.lit(0).alias(KIND),
-        *[F.lit(None).cast(CAN_SCHEMA[c].dataType).alias(c) for c in CAN_REST],
-        *[F.col(c).alias(f"r_{c}") for c in ROAD_COLUMNS],
-    )
-    both = can_part if fix_part is None else can_part.unionByName(fix_part)
+    """Both streams as one: trip, instant, kind (0 fix, 1 sample), the other columns of a
+    sample or of a fix as one value, and the instant in microseconds. Whole rows pass
+    through each batch several times, which costs far less than with fifty columns."""
+    sample, fix = T.StructType([CAN_SCHEMA[c] for c in CAN_REST]), T.StructType([FCDS_SCHEMA[c] for c in ROAD_COLUMNS])
+    both = can.select(TRIP, TS, F.lit(1).alias(KIND), F.struct(*CAN_REST).alias(SAMPLE), F.lit(None).cast(fix).alias(FIX))
+    if fcds is not None:
+        both = both.unionByName(
+            fcds.select(TRIP, TS, F.lit(0).alias(KIND), F.lit(None).cast(sample).alias(SAMPLE), F.struct(*ROAD_COLUMNS).alias(FIX))
+        )
     return both.withColumn(US, F.unix_micros(TS))
 
 
@@ -142,9 +134,9 @@ def advance(
     before = F.struct(run.alias("run"), "brake").alias("before")
     before_type = going_on.select(before).schema["before"].dataType
 
-    samples = new.where(F.col(KIND) != 0).select(*CAN_COLUMNS, F.lit(None).cast(before_type).alias("before"))
+    samples = new.where(F.col(KIND) != 0).select(TS, TRIP, f"{SAMPLE}.*", F.lit(None).cast(before_type).alias("before"))
     last_samples = going_on.where(F.col("sample").isNotNull()).select(TRIP, "sample.*", before)
-    fixes = new.where(F.col(KIND) == 0).select(TRIP, TS, *[F.col(f"r_{c}").alias(c) for c in ROAD_COLUMNS])
+    fixes = new.where(F.col(KIND) == 0).select(TRIP, TS, f"{FIX}.*")
     last_fixes = going_on.where(F.col("fix").isNotNull()).select(TRIP, "fix.*")
     every_fix = fixes.unionByName(last_fixes)
     tl = aligned_timeline(
