@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.functions.timecols import seconds_between
-from roadlens.operators.asof import aligned_timeline
+from roadlens.operators.asof import align_road, aligned_timeline
 from roadlens.operators.timeline import scan_many
 from roadlens.plans.road import excess, over_limit
 from roadlens.plans.safety import few_exceed, is_safe_from
@@ -107,6 +107,32 @@ def unify(can: DataFrame, fcds: DataFrame | None) -> DataFrame:
     return both.withColumn(US, F.unix_micros(TS))
 
 
+def not_passed(final: DataFrame, carried: DataFrame) -> DataFrame:
+    """The rows of a batch that come after all that their trip has passed on."""
+    passed = carried.select(TRIP, F.greatest("sample.timestamp", "fix.timestamp").alias("_passed"))
+    return final.join(passed, TRIP, "left").where(F.col("_passed").isNull() | (F.col(TS) > F.col("_passed"))).drop("_passed")
+
+
+def aligned_rows(final: DataFrame, carried: DataFrame, tolerance_seconds: float = 5.0) -> DataFrame:
+    """A batch's whole samples with the road data of their latest fix, which may be a
+    carried one. They are a result as they are, so no other copy of them is stored."""
+    new = not_passed(final, carried)
+    fixes = new.where(F.col(KIND) == 0).select(TRIP, TS, f"{FIX}.*")
+    last_fixes = carried.where(F.col("fix").isNotNull()).select(TRIP, "fix.*")
+    samples = new.where(F.col(KIND) == 1).select(TS, TRIP, f"{SAMPLE}.*")
+    return align_road(samples, fixes.unionByName(last_fixes), tolerance_seconds)
+
+
+def last_rows(final: DataFrame, carried: DataFrame) -> DataFrame:
+    """What :func:`aligned_rows` needs of ``carried`` for the next batch: the last
+    sample and the last fix of each trip."""
+    own = lambda kind, row, columns: F.when(F.col(KIND) == kind, F.struct(TS, *[F.col(f"{row}.{c}").alias(c) for c in columns]))
+    new = final.where(F.col(KIND) >= 0).select(
+        TRIP, own(1, SAMPLE, PREV_FIELDS).alias("sample"), own(0, FIX, ROAD_COLUMNS).alias("fix"))
+    last = new.unionByName(carried.select(TRIP, "sample", "fix")).groupBy(TRIP).agg(F.max("sample").alias("sample"), F.max("fix").alias("fix"))
+    return no_rows(final.sparkSession, CARRIED_SCHEMA).unionByName(last, allowMissingColumns=True)
+
+
 def advance(
     final: DataFrame,
     carried: DataFrame,
@@ -126,8 +152,7 @@ def advance(
     once and plans stay small. With ``columns``, such as :data:`MEASURED`, samples
     come with these columns alone, and the others are null.
     """
-    passed = carried.select(TRIP, F.greatest("sample.timestamp", "fix.timestamp").alias("_passed"))
-    new = final.join(passed, TRIP, "left").where(F.col("_passed").isNull() | (F.col(TS) > F.col("_passed")))
+    new = not_passed(final, carried)
     going_on = carried.join(new.select(TRIP).distinct(), TRIP, "left_semi")
     resting = carried.join(new.select(TRIP).distinct(), TRIP, "left_anti")
     run = F.when(~F.coalesce("idle", F.lit(False)), F.col("run"))
